@@ -35,3 +35,13 @@ def conform(df: DataFrame, feed: Feed, strict: bool = False, keep: tuple[str, ..
 def pickup_date(feed: Feed) -> Column:
     """Day of the feed's pickup column (already parsed)."""
     return F.to_date(F.col(feed.pickup))
+
+
+def conform_columns(df: DataFrame, feed: Feed, columns: list[str], strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like ``conform`` but onto the given columns only (a file's own header), in that order."""
+    return df.select(*[F.col(k) for k in keep], *[conformed_column(df, feed, c, strict) for c in columns])
+
+
+def invalid_time_counts(feed: Feed) -> list[Column]:
+    """Aggregates counting invalid text in each timestamp column, for ``DataFrame.observe``."""
+    return [F.count_if(ts.is_invalid(F.col(c))).alias(f"invalid_{c}") for c in feed.time_columns]

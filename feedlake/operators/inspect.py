@@ -47,34 +47,34 @@ SELECT * FROM db_tables WHERE schemaname != 'pg_catalog' AND schemaname != 'info
 BIGINT, DOUBLE, BOOLEAN, TIMESTAMP, STRING = "BIGINT", "DOUBLE", "BOOLEAN", "TIMESTAMP_NTZ", "STRING"
 
 
-def _value_checks(v: Column) -> dict[str, Column]:
-    return {
+def _value_checks(v: Column, infer_timestamps: bool = True) -> dict[str, Column]:
+    checks = {
         BIGINT: v.rlike(r"^[+-]?\d+$") & v.try_cast("bigint").isNotNull(),
         DOUBLE: v.try_cast("double").isNotNull() & v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
         BOOLEAN: F.lower(v).isin("true", "false"),
         TIMESTAMP: v.rlike(TIMESTAMP_PATTERN) & v.try_cast("timestamp_ntz").isNotNull(),
     }
+    if not infer_timestamps:
+        checks[TIMESTAMP] = F.lit(False)
+    return checks
 
 
-def infer_types(text: DataFrame) -> DataFrame:
-    """Infer each column's type over all rows of a text-only DataFrame.
+def infer_types_by(text: DataFrame, group: str, columns: list[str], infer_timestamps: bool = True) -> DataFrame:
+    """``infer_types`` per value of ``group``: (group, position, column_name, data_type) rows.
 
-    Null tokens (empty, NA, NULL, NaN) are ignored.  A column is BIGINT if all
-    its other values are integers, else DOUBLE if all are numbers, else BOOLEAN
-    if all are true/false, else TIMESTAMP_NTZ if all are ``yyyy-MM-dd HH:mm:ss``
-    times, else STRING; a column without values is STRING.  All columns are
-    checked in one aggregation (partial counts per task, one tiny shuffle).
+    One aggregation over all rows, grouped by ``group`` (e.g. each month of a
+    feed), so every group's types come from one scan.
     """
     aggs = []
-    for c in text.columns:
-        v = F.col(f"`{c}`")
+    for c in columns:
+        v = F.trim(F.col(f"`{c}`"))
         present = v.isNotNull() & ~v.isin(*NULL_TOKENS)
         aggs.append(F.count_if(present).alias(f"{c}\u0000n"))
-        for t, ok in _value_checks(v).items():
+        for t, ok in _value_checks(v, infer_timestamps).items():
             aggs.append(F.count_if(present & ~ok).alias(f"{c}\u0000{t}"))
-    counts = text.agg(*aggs)
+    counts = text.groupBy(group).agg(*aggs)
     rows = []
-    for i, c in enumerate(text.columns):
+    for i, c in enumerate(columns):
         n = F.col(f"`{c}\u0000n`")
         bad = {t: F.col(f"`{c}\u0000{t}`") for t in (BIGINT, DOUBLE, BOOLEAN, TIMESTAMP)}
         dtype = (
@@ -86,7 +86,21 @@ def infer_types(text: DataFrame) -> DataFrame:
             .otherwise(F.lit(STRING))
         )
         rows.append(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), dtype.alias("data_type")))
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return counts.select(group, F.explode(F.array(*rows)).alias("r")).select(group, "r.*")
+
+
+def infer_types(text: DataFrame) -> DataFrame:
+    """Infer each column's type over all rows of a text-only DataFrame.
+
+    Values are trimmed and null tokens (empty, NA, NULL, NaN) ignored.  A column
+    is BIGINT if all its other values are integers, else DOUBLE if all are
+    numbers, else BOOLEAN if all are true/false, else TIMESTAMP_NTZ if all are
+    ``yyyy-MM-dd HH:mm:ss`` times, else STRING; a column without values is
+    STRING.  All columns are checked in one aggregation (partial counts per
+    task, one tiny shuffle).
+    """
+    cols = list(text.columns)
+    return infer_types_by(text.withColumn("__all__", F.lit(0)), "__all__", cols).drop("__all__")
 
 
 def render_ddl(table: str, columns: list[tuple[str, str]]) -> str:

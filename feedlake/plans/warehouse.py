@@ -139,3 +139,30 @@ def time_range_scan(spark: SparkSession, name: str, time_column: str, lo: str, h
 def rows_per_day(spark: SparkSession, name: str, day_column: str = "pickup_date") -> DataFrame:
     """Row count per day partition, read back from the warehouse table."""
     return read_days(spark, name).groupBy(day_column).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def rebuild_or_keep(spark: SparkSession, name: str, source: DataFrame, time_column: str, location: str, day_column: str = "pickup_date") -> DataFrame:
+    """Try a rebuild of ``name`` from ``source``; on failure keep serving the previous version.
+
+    Returns a one-row report: the version served before and after, whether the
+    rebuild failed, the error class, and the rows and days readable before and
+    after (equal when the old table was kept unchanged).
+    """
+    def snapshot():
+        r = read_days(spark, name).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(day_column)).alias("days")).first()
+        return int(r["rows"]), int(r["days"])
+
+    before_version = current_version(spark, name)
+    rows_before, days_before = snapshot()
+    error = None
+    try:
+        rebuild_partitioned(spark, source, name, time_column, location, day_column)
+    except Exception as exc:  # the rebuild's failure is the reported outcome
+        error = type(exc).__name__
+    after_version = current_version(spark, name)
+    rows_after, days_after = snapshot()
+    return spark.createDataFrame(
+        [(name, before_version, after_version, error is not None, error, rows_before, rows_after, days_before, days_after)],
+        "table_name string, version_before string, version_after string, rebuild_failed boolean, error string, "
+        "rows_before bigint, rows_after bigint, days_before bigint, days_after bigint",
+    )
