@@ -24,7 +24,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = tempfile.mkdtemp(prefix="feedlake-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (set it on a cluster)", d)
-        spark.conf.set(CHECKPOINT_CONF, d)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, d)
+        except Exception:  # core settings may be read-only at run time; the context setting below suffices
+            pass
+        spark.sparkContext.setCheckpointDir(d)
+        return d
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
