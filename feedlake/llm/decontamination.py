@@ -185,6 +185,8 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
 
     @F.udf("string")
     def without(text, spans):
+        if text is None or spans is None:  # Spark may also ask for rows whose result it does not use
+            return text
         raw, out, at = text.encode("utf-8", "surrogatepass"), [], 0
         for s in spans:
             out.append(raw[at : s["start"]])
