@@ -45,54 +45,63 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, w
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns of lengths and how many sequences follow each; together they use every piece once."""
-    left = np.zeros(capacity + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
+    left = Counter({k: n for k, n in counts.items() if n})
+    open_ = sum(1 << k for k in left)  # bit k: a piece of length k is left
+    mirror = sum(1 << capacity - k for k in left)  # bit capacity - k, to look up all complements at once
+
+    def take(length: int, times: int = 1) -> None:
+        """Use up pieces; a negative number puts them back."""
+        nonlocal open_, mirror
+        had = left[length] > 0
+        left[length] -= times
+        if had != (left[length] > 0):
+            open_ ^= 1 << length
+            mirror ^= 1 << capacity - length
 
     def pair(gap: int) -> tuple[int, int] | None:
         """Two open lengths of sum ``gap``, the most unequal first."""
-        low = np.arange(1, gap // 2 + 1)
-        fits = np.flatnonzero((left[low] > 0) & (left[gap - low] > 0) & ((low * 2 < gap) | (left[low] > 1)))
-        return (gap - int(low[fits[0]]), int(low[fits[0]])) if fits.size else None
+        both = open_ & mirror >> capacity - gap & ~1
+        if gap % 2 == 0 and left[gap // 2] == 1:
+            both &= ~(1 << gap // 2)
+        low = (both & -both).bit_length() - 1
+        return (gap - low, low) if both else None
 
     def complement(gap: int) -> tuple[int, ...] | None:
-        if left[gap]:
+        """One, two or three open lengths of sum ``gap``."""
+        if left[gap] > 0:
             return (gap,)
         if two := pair(gap):
             return two
-        for first in np.flatnonzero(left[:gap])[::-1]:
-            left[first] -= 1
-            two = pair(gap - int(first))
-            left[first] += 1
+        rest = open_ & (1 << gap) - 1
+        while rest:
+            first = rest.bit_length() - 1
+            rest ^= 1 << first
+            take(first)
+            two = pair(gap - first)
+            take(first, -1)
             if two:
-                return (int(first), *two)
+                return (first, *two)
         return None
 
     plan = []
-    longest = capacity
-    while True:
-        while longest and not left[longest]:
-            longest -= 1
-        if not longest:
-            return plan
-        items = [longest]
-        left[longest] -= 1
+    while open_:
+        items = [open_.bit_length() - 1]
+        take(items[0])
         while gap := capacity - sum(items):
-            if found := complement(gap):
-                items += found
-                for f in found:
-                    left[f] -= 1
+            fits = open_ & (2 << gap) - 1
+            if not fits:
                 break
-            open_ = np.flatnonzero(left[: gap + 1])
-            if not open_.size:
+            for length in (found := complement(gap)) or (fits.bit_length() - 1,):
+                items.append(length)
+                take(length)
+            if found:
                 break
-            items.append(int(open_[-1]))
-            left[items[-1]] -= 1
         uses = Counter(items)
-        more = min(int(left[x]) // n for x, n in uses.items())
+        more = min(left[x] // n for x, n in uses.items())
         for x, n in uses.items():
-            left[x] -= n * more
+            take(x, n * more)
         plan.append((tuple(items), 1 + more))
+    return plan
 
 
 def place(pieces: DataFrame, capacity: int, rows_per_group: int = 20_000) -> DataFrame:
