@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import Feed
 from feedlake.functions.periods import month_range
-from feedlake.operators.conform import conform
-from feedlake.plans.lake import feed_path, load_current, publish, read_lake
-from feedlake.sources.csv import read_deliveries
+from feedlake.plans.lake import publish_files, read_lake, select_months
 from feedlake.sources.landing import current_deliveries, feed_deliveries
 
 
@@ -19,9 +17,9 @@ def backfill(spark: SparkSession, listing: DataFrame, landing_root: str, lake_ro
     Months without a delivery are reported ``missing`` and nothing is written
     for them; months outside the range are untouched (dynamic overwrite).
     """
-    rows = load_current(spark, listing, landing_root, feed, start, end)
-    publish(rows, feed_path(lake_root, feed))
-    files = current_deliveries(listing, [feed.name]).select("period", "file_id")
+    current = current_deliveries(listing, [feed.name])
+    publish_files(spark, select_months(current, start, end), landing_root, lake_root, feed)
+    files = current.select("period", "file_id")
     lake = read_lake(spark, lake_root, feed).where((F.col("period") >= start) & (F.col("period") < end))
     counts = lake.groupBy(F.col("period").cast("string").alias("period")).agg(F.count(F.lit(1)).alias("rows"))
     return (
@@ -43,11 +41,6 @@ def _deliveries_by_arrival(listing: DataFrame, feed: Feed) -> DataFrame:
     return feed_deliveries(listing, [feed.name]).withColumn("arrival", F.row_number().over(order))
 
 
-def _publish_files(spark: SparkSession, files: DataFrame, landing_root: str, lake_root: str, feed: Feed) -> None:
-    raw = read_deliveries(spark, files.select("file_id", "file_name", "header", "period"), landing_root, feed)
-    publish(conform(raw, feed, keep=("file_id", "period")), feed_path(lake_root, feed))
-
-
 def _period_counts(spark: SparkSession, lake_root: str, feed: Feed, periods: DataFrame) -> DataFrame:
     lake = read_lake(spark, lake_root, feed).withColumn("period", F.col("period").cast("string"))
     return lake.join(periods, "period", "left_semi").groupBy("period").agg(F.count(F.lit(1)).alias("rows"))
@@ -63,7 +56,7 @@ def corrected_month_reload(spark: SparkSession, listing: DataFrame, landing_root
     earliest and current file and the month's rows before and after.
     """
     ranked = _deliveries_by_arrival(listing, feed)
-    _publish_files(spark, ranked.where(F.col("arrival") == 1), landing_root, lake_root, feed)
+    publish_files(spark, ranked.where(F.col("arrival") == 1), landing_root, lake_root, feed)
     summary = ranked.groupBy("period").agg(
         F.min_by("file_id", "arrival").alias("old_file_id"),
         F.max_by("file_id", "arrival").alias("new_file_id"),
@@ -74,7 +67,7 @@ def corrected_month_reload(spark: SparkSession, listing: DataFrame, landing_root
     before_rows = {r["period"]: r["rows"] for r in _period_counts(spark, lake_root, feed, corrected).collect()}
     waves = ranked.agg(F.max("arrival")).first()[0] or 1
     for k in range(2, waves + 1):
-        _publish_files(spark, ranked.where(F.col("arrival") == k), landing_root, lake_root, feed)
+        publish_files(spark, ranked.where(F.col("arrival") == k), landing_root, lake_root, feed)
     after = _period_counts(spark, lake_root, feed, corrected).withColumnRenamed("rows", "rows_after")
     before_df = spark.createDataFrame(list(before_rows.items()), "period string, rows_before bigint")
     return (

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.feeds import Feed
 from feedlake.operators.conform import conform
@@ -61,24 +62,33 @@ def publish(rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -
     )
 
 
-def clear_periods(spark: SparkSession, path: str, periods: list[str], feed: Feed) -> None:
-    """Empty the given periods (a republished month that now has no rows).
+def clear_replaced(spark: SparkSession, files: DataFrame, lake_root: str, feed: Feed) -> None:
+    """Empty the months whose delivery in ``files`` (file_id, period) has no rows.
 
-    Dynamic overwrite with no rows keeps the old data, so an emptied month is
-    replaced by an empty file of the feed's schema written into its partition.
+    A dynamic overwrite leaves such a month's former rows in place.  They carry another
+    file id, so the month's own folder is overwritten with an empty file.
     """
-    if not periods:
-        return
-    empty = spark.createDataFrame([], feed.schema()).withColumn("file_id", F.lit(None).cast("bigint"))
-    for p in periods:
-        empty.withColumn("period", F.lit(p)).select("file_id", "period", *feed.column_names).coalesce(1).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path)
+    now = read_lake(spark, lake_root, feed).select("period", F.col("file_id").alias("_held")).distinct()
+    replaced = files.select("file_id", "period").join(now, "period").groupBy("period").agg(F.max(F.col("_held") == F.col("file_id")).alias("same"))
+    empty = spark.createDataFrame([], _lake_schema(feed)).drop("period").coalesce(1)
+    for r in replaced.where("not same").collect():
+        empty.write.mode("overwrite").parquet(f"{feed_path(lake_root, feed)}/period={r['period']}")
+
+
+def publish_files(spark: SparkSession, files: DataFrame, landing_root: str, lake_root: str, feed: Feed) -> None:
+    """Load the listed deliveries, each replacing its month whole, also when it has no rows."""
+    files = files.select("file_id", "file_name", "header", "period")
+    publish(conform(read_deliveries(spark, files, landing_root, feed), feed, keep=("file_id", "period")), feed_path(lake_root, feed))
+    clear_replaced(spark, files, lake_root, feed)
+
+
+def _lake_schema(feed: Feed) -> T.StructType:
+    return T.StructType([T.StructField("file_id", T.LongType()), *feed.schema().fields, T.StructField("period", T.StringType())])
 
 
 def read_lake(spark: SparkSession, lake_root: str, feed: Feed) -> DataFrame:
     """The feed's lake as a DataFrame with ``period`` (partition pruning on period applies)."""
-    return spark.read.option("basePath", feed_path(lake_root, feed)).parquet(feed_path(lake_root, feed))
+    return spark.read.schema(_lake_schema(feed)).option("basePath", feed_path(lake_root, feed)).parquet(feed_path(lake_root, feed))
 
 
 def ingest_feed_to_lake(
@@ -91,8 +101,7 @@ def ingest_feed_to_lake(
     end: str | None = None,
 ) -> DataFrame:
     """Publish every current month of ``feed`` in ``[start, end)``; return the rows written."""
-    rows = load_current(spark, listing, landing_root, feed, start, end)
-    publish(rows, feed_path(lake_root, feed))
+    publish_files(spark, select_months(current_deliveries(listing, [feed.name]), start, end), landing_root, lake_root, feed)
     return read_lake(spark, lake_root, feed)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,22 @@ def _check_csv_names(names: list[str]) -> None:
         raise ValueError(f"not CSV files: {bad[:5]}")
 
 
+def number(text: Column, kind: T.DataType) -> Column:
+    """A number written as text: blanks and null tokens are null, ``1.0`` is a whole number, unreadable text is null."""
+    plain = F.trim(text)
+    value = F.nanvl(plain.try_cast("double"), F.lit(None).cast("double"))
+    if isinstance(kind, T.LongType):
+        value = F.coalesce(plain.try_cast("bigint"), F.when(value == F.floor(value), value.try_cast("bigint")))
+    return value
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> dict[int, str]:
+    """The first line of each file, for deliveries that the listing gives no header for."""
+    lines = spark.read.text(paths).select("value", path_file_id(F.col("_metadata.file_path")).alias("file_id"), F.col("_metadata.file_block_start").alias("at"))
+    first = lines.where("at = 0").withColumn("line", F.monotonically_increasing_id()).groupBy("file_id").agg(F.min_by("value", "line").alias("header"))
+    return {r["file_id"]: r["header"] for r in first.collect()}
+
+
 def read_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -73,12 +89,15 @@ def read_deliveries(
     Only the distinct header lines and the file paths come to the driver (one
     short row per delivered file), never trip rows.
     """
-    files = deliveries.select("file_id", "file_name", "header").where(F.col("header").isNotNull())
     by_header: dict[str, list[str]] = {}
     names = []
-    for r in files.select(delivery_path(landing_root, F.col("file_id"), F.col("file_name")).alias("p"), "file_name", "header").collect():
-        by_header.setdefault(r["header"], []).append(r["p"])
+    files = deliveries.select(delivery_path(landing_root, F.col("file_id"), F.col("file_name")).alias("p"), "file_id", "file_name", "header").collect()
+    unlisted = [r["p"] for r in files if r["header"] is None]
+    read = first_lines(spark, unlisted) if unlisted else {}
+    for r in files:
         names.append(r["file_name"])
+        if header := r["header"] or read.get(r["file_id"]):
+            by_header.setdefault(header, []).append(r["p"])
     _check_csv_names(names)
     parts = []
     for header, paths in sorted(by_header.items()):
@@ -86,13 +105,15 @@ def read_deliveries(
         df = (
             spark.read.options(**CSV_READ_OPTIONS)
             .option("enforceSchema", "false")
-            .schema(header_schema(cols, feed, text_only))
+            .schema(header_schema(cols, feed, text_only=True))
             .csv(sorted(paths))
         )
-        parts.append(df.select(path_file_id(F.col("_metadata.file_path")).alias("file_id"), *cols))
+        types = {c: T.StringType() if text_only else feed.raw_type_of(c) for c in cols}
+        values = [F.col(c) if isinstance(t, T.StringType) else number(F.col(c), t).alias(c) for c, t in types.items()]
+        parts.append(df.select(path_file_id(F.col("_metadata.file_path")).alias("file_id"), *values))
     if not parts:
         empty = T.StructType([T.StructField("file_id", T.LongType())] + list(feed.raw_schema().fields))
-        return spark.createDataFrame([], empty)
+        parts = [spark.createDataFrame([], empty)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     extra = [c for c in deliveries.columns if c not in ("header",)]
     return rows.join(deliveries.select(*extra), "file_id", "inner")

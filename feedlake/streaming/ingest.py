@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import FEEDS
 from feedlake.operators.conform import conform
-from feedlake.plans.lake import feed_path, publish
+from feedlake.plans.lake import feed_path, publish_files
 from feedlake.sources.csv import read_deliveries
 from feedlake.streaming.arrivals import arrivals, batch_files, latest_per_month, run_until_caught_up
 
@@ -27,7 +27,7 @@ def incremental_ingest(spark: SparkSession, listing: DataFrame, landing_root: st
     def handle(batch: DataFrame, epoch: int) -> None:
         months = latest_per_month(batch_files(batch, listing))
         for name in [r["feed"] for r in months.select("feed").distinct().collect()]:
-            publish(_month_rows(spark, months, landing_root, FEEDS[name]), feed_path(lake_root, FEEDS[name]))
+            publish_files(spark, months.where(F.col("feed") == name), landing_root, lake_root, FEEDS[name])
 
     run_until_caught_up(arrivals(spark, landing_root), handle, checkpoint)
 

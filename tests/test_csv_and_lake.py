@@ -2,10 +2,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.feeds import YELLOW
+from feedlake.plans.backfill import backfill
 from feedlake.plans.lake import feed_path, ingest_feed_to_lake, load_current, publish, read_lake
-from feedlake.sources.csv import csv_sample, read_deliveries
+from feedlake.sources.csv import csv_sample, number, read_deliveries
 from feedlake.sources.landing import current_deliveries, feed_deliveries
 from tests.landing_fixture import ARRIVALS, SHORT_HEADER, line, listing, standard_files, write_landing
 
@@ -76,3 +78,33 @@ def test_current_deliveries_pick_the_correction(spark, landing):
     _, lst = landing
     got = {(r.feed, r.period): r.file_id for r in current_deliveries(lst).collect()}
     assert got == {("yellow", "2021-01"): 1, ("yellow", "2021-02"): 3}
+
+
+def test_file_without_a_listed_header_loads_all_rows(spark, landing):
+    root, lst = landing
+    unlisted = lst.withColumn("header", F.when(F.col("file_id") != 1, F.col("header")))
+    assert load_current(spark, unlisted, root, YELLOW, "2021-01", "2021-02").count() == 6
+
+
+def test_numbers_with_null_tokens_and_decimals_load(spark):
+    texts = spark.createDataFrame([(t,) for t in ["NA", "1.0", " 7 ", "", None, "x", "NaN", "9007199254740993", "2.5"]], "t string")
+    whole = [r[0] for r in texts.select(number(F.col("t"), T.LongType())).collect()]
+    assert whole == [None, 1, 7, None, None, None, None, 9007199254740993, None]
+    assert texts.select(number(F.col("t"), T.DoubleType())).collect()[8][0] == 2.5
+
+
+def test_correction_without_rows_empties_its_month(spark, landing, tmp_path):
+    root, lst = landing
+    lake = str(tmp_path / "lake")
+    ingest_feed_to_lake(spark, lst, root, lake, YELLOW)
+    files = [(9, "yellow_tripdata_2021-02.csv", SHORT_HEADER, [])]
+    write_landing(root, files)
+    again = lst.unionByName(listing(spark, files, {9: dt.datetime(2022, 1, 1)}))
+    counts = {r.period: r["count"] for r in ingest_feed_to_lake(spark, again, root, lake, YELLOW).groupBy("period").count().collect()}
+    assert counts == {"2021-01": 6}
+
+
+def test_backfill_of_a_month_never_delivered_reports_it_missing(spark, landing, tmp_path):
+    root, lst = landing
+    rows = backfill(spark, lst, root, str(tmp_path / "new"), YELLOW, "2020-11", "2020-12").collect()
+    assert [(r.period, r.status, r.rows) for r in rows] == [("2020-11", "missing", None)]
