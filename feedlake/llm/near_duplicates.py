@@ -73,8 +73,11 @@ def signatures(items: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _signed_sets(docs: DataFrame) -> DataFrame:
-    """Per document: size and fingerprint of its set, and its signatures unless a copy before it gave them."""
+def _signed_sets(docs: DataFrame, with_signatures: bool) -> DataFrame:
+    """Per document: size and fingerprint of its set and, if asked for, its signatures unless a copy before it gave them.
+
+    Signatures take more room than any other part, so they are made on the way into their shuffle and never stored.
+    """
 
     def sign(batches):
         seen: set[int] = set()
@@ -83,7 +86,7 @@ def _signed_sets(docs: DataFrame) -> DataFrame:
             for text in b.column("text").to_pylist():
                 items = shingles(text)
                 key = int(np.bitwise_xor.reduce(_mix(items + _U(len(items))))) if len(items) else 0
-                new = len(items) > 0 and key not in seen
+                new = with_signatures and len(items) > 0 and key not in seen
                 if new:
                     seen.add(key)
                 sizes.append(len(items))
@@ -98,22 +101,36 @@ def _signed_sets(docs: DataFrame) -> DataFrame:
     return text_bytes(docs, F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(sign, "doc_id long, n_shingles long, print long, signatures array<long>")
 
 
-def _sets(docs: DataFrame, chosen: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """Shingles and parity sketches of the ``chosen`` documents; their ids are broadcast up to ``most`` rows."""
+def _chosen(docs: DataFrame, ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Texts of the documents in ``ids``, which are broadcast up to ``most`` rows."""
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return text_bytes(own.join(F.broadcast(ids) if ids.count() <= most else ids, "doc_id", "left_semi"), "doc_id")
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """Size of each set and the parities of how many of its shingles fall on each of ``SKETCH`` times 64 places."""
 
     def read(batches):
         for b in record_groups(batches, 8 << 20):
             sets = [shingles(t) for t in b.column("text").to_pylist()]
-            sketches = np.zeros((len(sets), SKETCH * 64), np.uint8)
-            for row, items in zip(sketches, sets):
+            places = np.zeros((len(sets), SKETCH * 64), np.uint8)
+            for row, items in zip(places, sets):
                 row[:] = np.bincount((items >> _U(20)).astype(np.int64) % (SKETCH * 64), minlength=SKETCH * 64) & 1
-            bits = np.packbits(sketches, axis=1).view(np.int64)
-            columns = [b.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(np.ascontiguousarray(c)) for c in bits.T], ["doc_id", "n", "items", *(f"s{i}" for i in range(SKETCH))])
+            bits = np.packbits(places, axis=1).view(np.int64)
+            columns = [b.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in bits.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", *(f"s{i}" for i in range(SKETCH))])
+
+    return texts.mapInArrow(read, "doc_id long, n long, " + ", ".join(f"s{i} long" for i in range(SKETCH)))
+
 
-    few = chosen.count() <= most
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen) if few else chosen, "doc_id", "left_semi")
-    return text_bytes(own, "doc_id").mapInArrow(read, "doc_id long, n long, items binary, " + ", ".join(f"s{i} long" for i in range(SKETCH)))
+def _items(texts: DataFrame) -> DataFrame:
+    """The shingles of each document as bytes."""
+
+    def read(batches):
+        for b in record_groups(batches, 8 << 20):
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([shingles(t).tobytes() for t in b.column("text").to_pylist()], pa.binary())], ["doc_id", "items"])
+
+    return texts.mapInArrow(read, "doc_id long, items binary")
 
 
 def _may_be_similar(a: str, b: str):
@@ -123,12 +140,14 @@ def _may_be_similar(a: str, b: str):
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * differing <= n + m)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets are similar: 100 times the common ones >= 75 times all."""
-    small = sets.drop("items")
-    near = pairs.join(small.alias("x"), F.col("a") == F.col("x.doc_id")).join(small.alias("y"), F.col("b") == F.col("y.doc_id"))
-    near = near.where(_may_be_similar("x", "y")).select("a", "b")
-    items = sets.select("doc_id", "items")
+def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle sets are similar: 100 times the common ones >= 75 times all.
+
+    Only documents in pairs that their sketches allow are read again for their shingles.
+    """
+    near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+    near = stage(near.where(_may_be_similar("x", "y")).select("a", "b"), "near")
+    items = stage(_items(_chosen(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "items")
     both = near.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def compare(batches):
@@ -170,24 +189,24 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
     Null texts and texts without words are linked with nothing.  Repeated ids give repeated rows.
     """
-    signed = stage(_signed_sets(docs), "signed")
+    signed = stage(_signed_sets(docs, False).drop("signatures"), "signed")
     bucket = Window.partitionBy("signature")
-    shared = signed.select("doc_id", F.explode("signatures").alias("signature")).select("signature", "doc_id", F.min("doc_id").over(bucket).alias("first"), F.max("doc_id").over(bucket).alias("last"))
+    shared = _signed_sets(docs, True).select("doc_id", F.explode("signatures").alias("signature")).select("signature", "doc_id", F.min("doc_id").over(bucket).alias("first"), F.max("doc_id").over(bucket).alias("last"))
     shared = stage(shared.where("first <> last").select("signature", "doc_id", "first"), "shared")
-    sets = stage(_sets(docs, shared.select("doc_id").distinct()), "sets")
+    sketches = stage(_sketches(_chosen(docs, shared.select("doc_id").distinct())), "sketches")
 
     real = signed.where("n_shingles > 0")
     firsts = real.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = stage(real.join(firsts, ["print", "n_shingles"]).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "copies")
-    links = copies.union(stage(_linked(shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "links"))
+    links = copies.union(stage(_linked(shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, docs), "links"))
     groups = stage(components(links), "groups")
 
     placed = shared.select("signature", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
-    rest = stage(placed.join(mixed, "signature").join(sets.drop("items"), "doc_id").distinct(), "rest")
+    rest = stage(placed.join(mixed, "signature").join(sketches, "doc_id").distinct(), "rest")
     close = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar("x", "y")
     pairs = rest.alias("x").join(rest.alias("y"), close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = stage(_linked(pairs, sets), "links")
+    more = stage(_linked(pairs, sketches, docs), "links")
     if not more.isEmpty():
         groups = stage(components(links.union(more)), "groups")
     return signed.join(groups, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -264,7 +264,8 @@ def _field_for(docs: DataFrame, sample: int) -> SpanField:
                 out.append(t[max(0, at - 200) : at + 1000])
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["text"])
 
-    chosen = texts.where(F.length("text") < 20_000).orderBy(F.xxhash64("doc_id"), "text").limit(sample)
+    ids = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
+    chosen = texts.join(F.broadcast(ids), "doc_id", "left_semi")
     return train_field([r["text"] for r in chosen.select("text").mapInArrow(shorten, "text string").collect()])
 
 
