@@ -21,6 +21,7 @@ from feedlake.llm.common import documents, record_groups, stage, text_bytes
 
 WORDS = 5
 SKETCH = 16  # longs of parity bits per set
+LONG_SET = 1024  # shingles above which a set has a second sketch that grows with it
 _U = np.uint64
 
 
@@ -107,6 +108,28 @@ def _chosen(docs: DataFrame, ids: DataFrame, most: int = 2_000_000) -> DataFrame
     return text_bytes(own.join(F.broadcast(ids) if ids.count() <= most else ids, "doc_id", "left_semi"), "doc_id")
 
 
+def wide_parities(items: np.ndarray) -> bytes | None:
+    """Parities over at least as many places as a long set has shingles; None for other sets."""
+    if len(items) <= LONG_SET:
+        return None
+    places = 1 << (len(items) - 1).bit_length()
+    odd = np.bincount((items >> _U(20)).astype(np.int64) % places, minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def fewest_differences(left: bytes, right: bytes) -> int:
+    """Places whose parities differ: at most the number of shingles that only one of two sets has.
+
+    Places are powers of two, so the halves of the longer sketch add up to one of half its length.
+    """
+    if len(left) < len(right):
+        left, right = right, left
+    while len(left) > len(right):
+        half = len(left) // 2
+        left = (int.from_bytes(left[:half]) ^ int.from_bytes(left[half:])).to_bytes(half)
+    return (int.from_bytes(left) ^ int.from_bytes(right)).bit_count()
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
     """Size of each set and the parities of how many of its shingles fall on each of ``SKETCH`` times 64 places."""
 
@@ -117,10 +140,10 @@ def _sketches(texts: DataFrame) -> DataFrame:
             for row, items in zip(places, sets):
                 row[:] = np.bincount((items >> _U(20)).astype(np.int64) % (SKETCH * 64), minlength=SKETCH * 64) & 1
             bits = np.packbits(places, axis=1).view(np.int64)
-            columns = [b.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in bits.T)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", *(f"s{i}" for i in range(SKETCH))])
+            columns = [b.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(wide_parities, sets), pa.binary()), *(pa.array(np.ascontiguousarray(c)) for c in bits.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "wide", *(f"s{i}" for i in range(SKETCH))])
 
-    return texts.mapInArrow(read, "doc_id long, n long, " + ", ".join(f"s{i} long" for i in range(SKETCH)))
+    return texts.mapInArrow(read, "doc_id long, n long, wide binary, " + ", ".join(f"s{i} long" for i in range(SKETCH)))
 
 
 def _items(texts: DataFrame) -> DataFrame:
@@ -140,13 +163,27 @@ def _may_be_similar(a: str, b: str):
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * differing <= n + m)
 
 
+def _wide_sketches_allow(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) without those of long sets that their wide sketches rule out."""
+    wide = sketches.where(F.col("wide").isNotNull())
+    left, right = wide.select(F.col("doc_id").alias("a"), F.col("n").alias("n"), F.col("wide").alias("left")), wide.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("wide").alias("right"))
+
+    def compare(batches):
+        for b in batches:
+            rows = zip(*(b.column(c).to_pylist() for c in ("left", "right", "n", "m")))
+            keep = [x is None or y is None or 7 * fewest_differences(x, y) <= n + m for x, y, n, m in rows]
+            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(left, "a", "left").join(right, "b", "left").select("a", "b", "left", "right", "n", "m").mapInArrow(compare, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets are similar: 100 times the common ones >= 75 times all.
 
     Only documents in pairs that their sketches allow are read again for their shingles.
     """
     near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
-    near = stage(near.where(_may_be_similar("x", "y")).select("a", "b"), "near")
+    near = stage(_wide_sketches_allow(near.where(_may_be_similar("x", "y")).select("a", "b"), sketches), "near")
     items = stage(_items(_chosen(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "items")
     both = near.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
@@ -203,7 +240,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
     placed = shared.select("signature", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
-    rest = stage(placed.join(mixed, "signature").join(sketches, "doc_id").distinct(), "rest")
+    rest = stage(placed.join(mixed, "signature").join(sketches.drop("wide"), "doc_id").distinct(), "rest")
     close = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar("x", "y")
     pairs = rest.alias("x").join(rest.alias("y"), close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = stage(_linked(pairs, sketches, docs), "links")

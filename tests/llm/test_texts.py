@@ -95,6 +95,17 @@ def test_similar_sets_always_share_a_signature():
             assert np.intersect1d(near_duplicates.signatures(a), near_duplicates.signatures(b)).size
 
 
+def test_wide_sketches_never_claim_more_differences_than_there_are():
+    rng = np.random.default_rng(5)
+    a = np.unique(rng.integers(0, 2**63, 5000).astype(np.uint64))
+    for kept, added in ((4096, 0), (2000, 0), (5000, 0), (4500, 400), (1100, 3000)):
+        b = np.unique(np.concatenate([a[:kept], rng.integers(0, 2**63, added).astype(np.uint64)]))
+        found = near_duplicates.fewest_differences(near_duplicates.wide_parities(a), near_duplicates.wide_parities(b))
+        assert found <= len(np.setxor1d(a, b))
+        assert found > 0 or kept == 5000
+    assert near_duplicates.wide_parities(a[:1024]) is None
+
+
 def test_fixed_spans_and_spans_that_only_the_field_finds():
     field = personal_data.train_field([])
     # Made-up contacts.
