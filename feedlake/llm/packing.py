@@ -75,6 +75,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
         rest = open_ & (1 << gap) - 1
         while rest:
             first = rest.bit_length() - 1
+            if 3 * first < gap:  # the longest of three is at least a third
+                break
             rest ^= 1 << first
             take(first)
             two = pair(gap - first)
