@@ -124,7 +124,7 @@ def time_range_scan(spark: SparkSession, name: str, time_column: str, lo: str, h
     """Rows with ``lo <= time_column < hi``, reading only the day partitions the range touches.
 
     The time predicate alone cannot prune partitions, so the implied day bounds
-    are added: ``to_date(lo) <= day <= to_date(hi)``.  Null times never match.
+    are added: from the day of ``lo`` to that of the last microsecond before ``hi``.  Null times never match.
     """
     t = F.col(time_column)
     lo_ts = F.lit(lo).cast("timestamp_ntz")
@@ -132,7 +132,7 @@ def time_range_scan(spark: SparkSession, name: str, time_column: str, lo: str, h
     days = read_days(spark, name)
     source_cols = [c for c in days.columns if c != day_column]
     return days.where(
-        (F.col(day_column) >= F.to_date(lo_ts)) & (F.col(day_column) <= F.to_date(hi_ts)) & (t >= lo_ts) & (t < hi_ts)
+        (F.col(day_column) >= F.to_date(lo_ts)) & (F.col(day_column) <= F.to_date(hi_ts - F.expr("INTERVAL 0.000001 SECOND"))) & (t >= lo_ts) & (t < hi_ts)
     ).select(*source_cols)
 
 
