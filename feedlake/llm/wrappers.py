@@ -1,9 +1,10 @@
-"""Main text of web pages through wrappers learned per host.
+"""Main text of web pages through wrappers learned per host and page template.
 
-Each page is a stream of tags and text slots.  Pages of one host are aligned one after the other:
+Each page is a stream of tags and text slots.  Pages of one template are aligned one after the other:
 neighbours that repeat become repeated groups, what only some pages have becomes optional, and
 texts become slots.  The result is a union-free regular expression, held as a tree.  The wrapper,
-with the amount of text in each slot over all pages, tells which slots hold the article.
+with the amount of text in each slot over all pages, tells which slots hold the article.  A host's
+templates are told apart first, so that a rare one is not judged by where the others hold their text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 #: An element that ends when one of its kind (or of the kinds beside it) begins.
 _ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _BLOCKS_IN_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+#: Elements that lay out a page.
+_CONTAINERS = set("div section td tr table tbody center".split())
 #: Elements that never hold the article, and words of class, id and role that say the same.
 _OUTSIDE = set("nav footer aside form button dialog menu head".split())
 _OUTSIDE_WORDS = set(
@@ -147,6 +150,36 @@ def _outside(label: str) -> bool:
     return name in _OUTSIDE or not _OUTSIDE_WORDS.isdisjoint(words)
 
 
+def _is(label: str, name: str) -> bool:
+    return name in label.split(".")
+
+
+def _has_text(node: Node) -> bool:
+    return any(c.label == "#" or not _outside(c.label) and _has_text(c) for c in node.children)
+
+
+def page_template(page: Node) -> str:
+    """Which pages of a host are read alike: those with text in ``article`` elements, else those with text
+    in ``main``, else those whose text stands in the same containers."""
+
+    def has(node: Node, name: str) -> bool:
+        return any(c.label != "#" and not _outside(c.label) and (_has_text(c) if _is(c.label, name) else has(c, name)) for c in node.children)
+
+    def frame(node: Node) -> tuple[set[str], bool]:
+        """The containers with text below ``node``, and whether it has text."""
+        found, text = set(), False
+        for c in node.children:
+            if c.label == "#":
+                text = True
+            elif not _outside(c.label) and not _is(c.label, "header"):
+                inner, filled = frame(c)
+                text |= filled
+                found |= {f"{c.label}({' '.join(sorted(inner))})"} if filled and c.label.split(".")[0] in _CONTAINERS else inner
+        return found, text
+
+    return next((name for name in ("article", "main") if has(page, name)), None) or f"({' '.join(sorted(frame(page)[0]))})"
+
+
 def article_slots(wrapper: Node, chars: dict[str, int]) -> list[str]:
     """Paths of the slots that hold the article.
 
@@ -160,7 +193,7 @@ def article_slots(wrapper: Node, chars: dict[str, int]) -> list[str]:
             if c is SLOT or c.label == "#":
                 out.append(path)
                 total += chars.get(path, 0)
-            elif not _outside(c.label) and (inside or "header" not in c.label.split(".")):
+            elif not _outside(c.label) and (inside or not _is(c.label, "header")):
                 total += walk(c, f"{path}/{c.label}", out, inside)
         return total
 
@@ -170,8 +203,7 @@ def article_slots(wrapper: Node, chars: dict[str, int]) -> list[str]:
             if c.label == "#" or _outside(c.label):
                 continue
             own = f"{path}/{c.label}"
-            words = c.label.split(".")
-            hits += [(c, own)] if words[0] == name or name in words[1:] else find(c, own, name)
+            hits += [(c, own)] if _is(c.label, name) else find(c, own, name)
         return hits
 
     for name in ("article", "main"):
@@ -184,7 +216,7 @@ def article_slots(wrapper: Node, chars: dict[str, int]) -> list[str]:
         for c in node.children:
             own = f"{path}/{c.label}"
             inner: list[str] = []
-            if c.label != "#" and c.children and c.label.split(".")[0] in ("div", "section", "td", "tr", "table", "tbody", "center") and not _outside(c.label):
+            if c.label != "#" and c.children and c.label.split(".")[0] in _CONTAINERS and not _outside(c.label):
                 if walk(c, own, inner, False) >= 0.8 * total:
                     node, path, slots = c, own, inner
                     break
@@ -196,25 +228,26 @@ def _as_node(x: list) -> Node:
     return SLOT if x[0] == "#" and not x[2] and not x[3] else Node(x[0], tuple(map(_as_node, x[1])), x[2], x[3])
 
 
-def _combined(rows) -> dict[str, tuple[Node, Counter]]:
-    """One wrapper and text amounts per host from partial ones."""
-    out: dict[str, tuple[Node, Counter]] = {}
-    for host, wrapper, chars in rows:
-        if host in out:
-            before, total = out[host]
+def _combined(rows) -> dict[tuple[str, str], tuple[Node, Counter]]:
+    """One wrapper and text amounts per host and template from partial ones."""
+    out: dict[tuple[str, str], tuple[Node, Counter]] = {}
+    for key, wrapper, chars in rows:
+        if key in out:
+            before, total = out[key]
             total.update(chars)
-            out[host] = merge(before, wrapper), total
+            out[key] = merge(before, wrapper), total
         else:
-            out[host] = wrapper, Counter(chars)
+            out[key] = wrapper, Counter(chars)
     return out
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host``: the ``wrapper`` (JSON) of all its pages and the paths of its article ``slots``.
+    """Per ``host`` and ``template``: the ``wrapper`` (JSON) of all its pages and the paths of its article ``slots``.
 
     Each task aligns its own pages first, so a host with most pages sends one partial wrapper per batch.
     """
-    schema = "host string, part int, wrapper string, chars string"
+    names = ["host", "template", "part", "wrapper", "chars"]
+    schema = "host string, template string, part int, wrapper string, chars string"
 
     def partial(batches):
         for b in record_groups(batches, 32 << 20, "html"):
@@ -224,22 +257,23 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                 chars = Counter()
                 for path, text in blocks:
                     chars[path] += len(text)
-                read[host].append((host, wrapper, chars))
-            found = [_combined(rows)[h] for h, rows in read.items()]
-            columns = [list(read), [hash(tuple(sorted(c))) % 64 for _, c in found], [json.dumps(w) for w, _ in found], [json.dumps(c) for _, c in found]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.int32(), pa.string(), pa.string()])], ["host", "part", "wrapper", "chars"])
+                key = host, page_template(wrapper)
+                read[key].append((key, wrapper, chars))
+            found = [_combined(rows)[k] for k, rows in read.items()]
+            columns = [[h for h, _ in read], [t for _, t in read], [hash(tuple(sorted(c))) % 64 for _, c in found], [json.dumps(w) for w, _ in found], [json.dumps(c) for _, c in found]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.string(), pa.int32(), pa.string(), pa.string()])], names)
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        rows = ((h, _as_node(json.loads(w)), json.loads(c)) for h, w, c in zip(frame["host"], frame["wrapper"], frame["chars"]))
-        return pd.DataFrame([(h, 0, json.dumps(w), json.dumps(c)) for h, (w, c) in _combined(rows).items()], columns=["host", "part", "wrapper", "chars"])
+        rows = ((k, _as_node(json.loads(w)), json.loads(c)) for k, w, c in zip(zip(frame["host"], frame["template"]), frame["wrapper"], frame["chars"]))
+        return pd.DataFrame([(*k, 0, json.dumps(w), json.dumps(c)) for k, (w, c) in _combined(rows).items()], columns=names)
 
     def decide(frame: pd.DataFrame) -> pd.DataFrame:
         whole = join(frame)
         whole["slots"] = [article_slots(_as_node(json.loads(w)), json.loads(c)) for w, c in zip(whole["wrapper"], whole["chars"])]
-        return whole[["host", "wrapper", "slots"]]
+        return whole[["host", "template", "wrapper", "slots"]]
 
-    parts = pages.mapInArrow(partial, schema).groupBy("host", "part").applyInPandas(join, schema)
-    return parts.groupBy("host").applyInPandas(decide, "host string, wrapper string, slots array<string>")
+    parts = pages.mapInArrow(partial, schema).groupBy("host", "template", "part").applyInPandas(join, schema)
+    return parts.groupBy("host", "template").applyInPandas(decide, "host string, template string, wrapper string, slots array<string>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -250,18 +284,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = stage(learn_wrappers(pages).select("host", "slots"), "wrappers")
+    wrappers = stage(learn_wrappers(pages).select("host", "template", "slots"), "wrappers")
 
     def read(batches):
         for b in record_groups(batches, 32 << 20, "html"):
-            out = []
-            for page, slots in zip(b.column("html").to_pylist(), b.column("slots").to_pylist()):
-                keep = set(slots or ())
-                out.append(" ".join(t for path, t in read_page(page)[1] if path in keep))
-            yield pa.RecordBatch.from_arrays([b.column("page_id"), b.column("url"), pa.array(out, pa.string())], ["page_id", "url", "text"])
-
-    joined = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "slots")
-    return joined.mapInArrow(read, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
+            found = [read_page(page) for page in b.column("html").to_pylist()]
+            own = [
+                pa.array([page_template(w) for w, _ in found], pa.string()),
+                *(pa.array([[x[i] for x in blocks] for _, blocks in found], pa.list_(pa.string())) for i in (0, 1)),
+            ]
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("page_id", "url", "host")), *own], ["page_id", "url", "host", "template", "paths", "texts"])
+
+    blocks = pages.mapInArrow(read, f"page_id {dict(pages.dtypes)['page_id']}, url string, host string, template string, paths array<string>, texts array<string>")
+    article = F.filter("texts", lambda _, i: F.array_contains("slots", F.get("paths", i)))
+    return blocks.join(wrappers, ["host", "template"], "left").select("page_id", "url", F.concat_ws(" ", article).alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

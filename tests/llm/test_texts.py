@@ -166,6 +166,16 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert got == [(1, "T & t a b c d"), (1, "T & t a b c d"), (2, "T & t a b c"), (3, ""), (4, prose(1))]
 
 
+def test_every_template_of_a_host_keeps_its_text(spark):
+    top = "<div class=top><p>home</div>"
+    teasers = "<article><p>teaser</article>"
+    pages = [teasers, f"{top}<main><p>{prose(1)}</main>", *(f"{top}<div class=post><p>{prose(i)}</div>" for i in range(2, 12)), f"{top}<div class=entry><p>{prose(12)}</div>"]
+    want = ["teaser", *(prose(i) for i in range(1, 13))]
+    rows = [(i + 100 * k, url, page) for i, page in enumerate(pages) for k, url in enumerate(["http://h/x", None])]
+    got = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i + 100 * k: text for i, text in enumerate(want) for k in (0, 1)}
+
+
 def test_network_probabilities_sum_to_one():
     model = language_model.RecurrentModel(np.arange(language_model.VOCABULARY + 1)[::-1].astype(float))
     every = np.arange(language_model.VOCABULARY + 1)
