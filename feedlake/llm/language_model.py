@@ -6,8 +6,8 @@ document word by word, carrying its state over windows to the end.  Its output i
 class of words by frequency, then the word within the class.  Words outside its vocabulary share one
 class, in which they are as likely as their counts say, so the score is the probability of any text.
 
-Training is truncated backpropagation in numpy: each task learns on a share of the training
-documents, and the tasks' weights are averaged after each round.
+Training is truncated backpropagation in numpy over every training document: each round takes
+another part of them, its tasks learn side by side, and their weights are averaged after it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _choose(x: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of the ``chosen`` column of each row under a softmax; with ``learn``, also its gradient."""
+    rows = np.arange(len(x))
+    x -= x.max(1, keepdims=True)
+    value = x[rows, chosen]
+    shares = np.exp(x, out=x)
+    total = shares.sum(1)
+    if learn:
+        shares /= -total[:, None]
+        shares[rows, chosen] += 1
+    return value - np.log(total), shares if learn else None
 
 
 class RecurrentModel:
@@ -67,24 +76,20 @@ class RecurrentModel:
         """Natural log-probability of each id after its state; with ``learn``, also adds up gradients."""
         one = np.hstack([states, np.ones((len(states), 1), np.float32)])
         group = ids // PER_CLASS
-        log = _log_softmax(one @ self.w["class"])
-        rows = np.arange(len(ids))
-        total, back = log[rows, group], None
+        total, off = _choose(one @ self.w["class"], group, learn is not None)
+        back = None
         if learn is not None:
-            off = -np.exp(log)
-            off[rows, group] += 1
             learn["class"] += one.T @ off
             back = off @ self.w["class"].T
         order = np.argsort(group, kind="stable")
         bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             at = order[bounds[c] : bounds[c + 1]]
-            inner, word = _log_softmax(one[at] @ self.w["word"][c]), ids[at] % PER_CLASS
-            total[at] += inner[np.arange(len(at)), word]
+            own = one[at]
+            inner, off = _choose(own @ self.w["word"][c], ids[at] % PER_CLASS, learn is not None)
+            total[at] += inner
             if learn is not None:
-                off = -np.exp(inner)
-                off[np.arange(len(at)), word] += 1
-                learn["word"][c] += one[at].T @ off
+                learn["word"][c] += own.T @ off
                 back[at] += off @ self.w["word"][c].T
         return total, None if back is None else back[:, :-1]
 
@@ -115,32 +120,44 @@ class RecurrentModel:
 
     def learn(self, ids: np.ndarray, sums: dict[str, np.ndarray], lanes: int = 128, window: int = 16, rate: float = 0.05) -> None:
         """Truncated backpropagation over texts in a row, read by ``lanes`` readers side by side."""
-        steps = len(ids) // lanes
-        table = ids[: steps * lanes].reshape(lanes, steps).T
+        lanes = min(lanes, -(-len(ids) // window))
+        steps = -(-len(ids) // lanes)
+        given, wanted, real = np.zeros((3, lanes * steps), np.int64)
+        given[: len(ids)], wanted[: len(ids) - 1], real[: len(ids)] = ids, ids[1:], 1  # the last text ends, too
+        table, wanted, real = (x.reshape(lanes, steps).T for x in (given, wanted, real))
         state = np.zeros((lanes, SIZE), np.float32)
-        for at in range(0, steps - window, window):
+        for at in range(0, steps, window):
+            end = min(at + window, steps)
             states, kept = [], []
-            for t in range(at, at + window):
+            for t in range(at, end):
                 state = state * (table[t] != 0)[:, None]  # the end of a text clears the state
                 state, own = self.step(state, table[t])
                 states.append(state)
                 kept.append(own)
-            grad = {k: np.zeros_like(v) for k, v in self.w.items()}
-            _, back = self.output(np.concatenate(states), table[at + 1 : at + window + 1].ravel(), grad)
-            back, later = back.reshape(window, lanes, SIZE), np.zeros((lanes, SIZE), np.float32)
-            for t in range(window - 1, -1, -1):
+            grad = {k: np.zeros_like(v) for k, v in self.w.items() if k != "input"}
+            filled = np.flatnonzero(real[at:end])
+            back, later = np.zeros(((end - at) * lanes, SIZE), np.float32), np.zeros((lanes, SIZE), np.float32)
+            _, back[filled] = self.output(np.concatenate(states)[filled], wanted[at:end].ravel()[filled], grad)
+            back, to_input = back.reshape(-1, lanes, SIZE), np.empty((end - at, lanes, 3 * SIZE), np.float32)
+            for t in range(end - at - 1, -1, -1):
                 before, word, own, keep, reset, new = kept[t]
                 d = back[t] + later
                 inner = d * (1 - keep) * (1 - new**2)
                 gate = np.hstack([d * (before - new) * keep * (1 - keep), inner * own[:, 2 * SIZE :] * reset * (1 - reset)])
                 to_state = np.hstack([gate, inner * reset])
-                np.add.at(grad["input"], word, np.hstack([gate, inner]))
+                to_input[t, :, : 2 * SIZE], to_input[t, :, 2 * SIZE :] = gate, inner
                 grad["state"] += before.T @ to_state
                 later = (d * keep + to_state @ self.w["state"].T) * (word != 0)[:, None]
             for k, g in grad.items():
                 g /= lanes
                 sums[k] += g * g
                 self.w[k] += rate * g / np.sqrt(sums[k] + 1e-6)
+            words = table[at:end].ravel()
+            order = np.argsort(words, kind="stable")
+            seen, first = np.unique(words[order], return_index=True)
+            g = np.add.reduceat(to_input.reshape(-1, 3 * SIZE)[order], first) / lanes
+            sums["input"][seen] += g * g
+            self.w["input"][seen] += rate * g / np.sqrt(sums["input"][seen] + 1e-6)
 
 
 def frequent_words(docs: DataFrame, sample: int = 5000, most: int = 131_072) -> list[bytes]:
@@ -200,8 +217,9 @@ def count_words(docs: DataFrame, words: list[bytes]) -> DataFrame:
     return stage(rows.select("doc", "n", F.sum("trained").over(word).alias("count"), (F.row_number().over(word.orderBy("doc")) == 1).alias("first")), "words")
 
 
-def train_model(docs: DataFrame, words: list[bytes], counts: np.ndarray, share: int = 24, rounds: int = 2, bytes_per_task: int = 16 << 20) -> RecurrentModel:
-    """Learn from one in ``share`` training documents per round, another part each time; tasks grow with the data.
+def train_model(docs: DataFrame, words: list[bytes], counts: np.ndarray, rounds: int = 2, bytes_per_task: int = 16 << 20, together: int = 32) -> RecurrentModel:
+    """Learn from every training document once, another part of them in each round; tasks grow with the data,
+    and their weights are averaged in steps of about ``together`` tasks.
 
     ``words`` and ``counts``: the vocabulary by falling frequency, and how often all other words occur (last).
     """
@@ -220,17 +238,24 @@ def train_model(docs: DataFrame, words: list[bytes], counts: np.ndarray, share:
                 start.learn(np.fromiter(map(place.get, flat, repeat(VOCABULARY)), np.int64, len(flat)), sums)
                 learned += len(flat)
             if learned:
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([learned] * len(names), pa.int64()), pa.array([start.w[k].tobytes() for k in names], pa.binary())], ["name", "n", "weights"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), *(pa.array([x] * len(names), pa.int64()) for x in (TaskContext.get().partitionId(), learned)), pa.array([start.w[k].tobytes() for k in names], pa.binary())],
+                    ["name", "task", "n", "weights"],
+                )
 
         def average(frame: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(w, np.float32) * float(n) for w, n in zip(frame["weights"], frame["n"])) / frame["n"].sum()
-            return pd.DataFrame({"name": frame["name"][:1], "weights": [total.astype(np.float32).tobytes()]})
+            n = frame["n"].sum()
+            mean = sum(np.frombuffer(w, np.float32) * (own / n) for w, own in zip(frame["weights"], frame["n"]))
+            return pd.DataFrame({"name": frame["name"][:1], "task": frame["task"][:1], "n": [n], "weights": [mean.astype(np.float32).tobytes()]})
 
-        part = docs.where(F.col("train") & (F.pmod(F.xxhash64("doc_id"), F.lit(share)) == r))
+        part = docs.where(F.col("train") & (F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == r))
         size = part.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        spread = text_bytes(part.repartition(1 + size // bytes_per_task, F.xxhash64("doc_id", "text")), "doc_id")
-        found = spread.mapInArrow(learn, "name string, n long, weights binary").groupBy("name").applyInPandas(average, "name string, weights binary").collect()
-        for row in found:
+        tasks, schema = 1 + size // bytes_per_task, "name string, task long, n long, weights binary"
+        found = text_bytes(part.repartition(tasks, F.xxhash64("doc_id", "text")), "doc_id").mapInArrow(learn, schema)
+        while tasks:
+            tasks //= together
+            found = found.withColumn("task", F.pmod("task", F.lit(max(tasks, 1)))).groupBy("name", "task").applyInPandas(average, schema)
+        for row in found.collect():
             model.w[row["name"]] = np.frombuffer(row["weights"], np.float32).reshape(model.w[row["name"]].shape).copy()
     return model
 

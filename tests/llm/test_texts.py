@@ -183,6 +183,14 @@ def test_network_probabilities_sum_to_one():
     assert abs(np.exp(model.output(state, every)[0].astype(float)).sum() - 1) < 1e-3
 
 
+def test_network_learns_from_every_training_document(spark):
+    words = [language_model.END, *(f"w{i}".encode() for i in range(100))]
+    docs = spark.createDataFrame([(i, f"w{i} " * 200, True) for i in range(100)], "doc_id long, text string, train boolean")
+    counts = np.append(np.where(np.arange(language_model.VOCABULARY) <= 100, 200, 0), 0)
+    before, after = language_model.RecurrentModel(counts), language_model.train_model(docs, words, counts)
+    assert (before.w["input"] != after.w["input"]).any(1)[1:101].all()
+
+
 def test_every_operator_takes_an_empty_table(spark, docs):
     none = docs.limit(0)
     path = tokenizer_file("word_bpe_49k.json")
