@@ -22,8 +22,9 @@ _NOT_IN_WORDS = _BLANKS + bytes(range(0x80, 0xC0))  # and continuation bytes, so
 _SYMBOLS = b"#*$%&|<>"
 _UPPER = bytes(range(65, 91))
 
-#: The judged statistics, each with the difference that is never worth a rejection (its least standard deviation).
-STATISTICS = {"word_length": 0.08, "symbols": 0.06, "capitals": 0.08, "repeated_lines": 0.40, "repeated_words": 0.40}
+#: The judged statistics, each with its least standard deviation: most texts repeat nothing, so their own spread
+#: would reject a clean text for a single repeated line.  Any of the five can lead to a rejection by itself.
+STATISTICS = {"word_length": 0.08, "symbols": 0.06, "capitals": 0.08, "repeated_lines": 0.10, "repeated_words": 0.06}
 GROUP = ["lang", "source"]
 
 

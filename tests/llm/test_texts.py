@@ -133,6 +133,13 @@ def test_quality_rules_reject_the_odd_one_out(spark):
     assert [k for k, v in kept.items() if not v] in ([90, 91], [91, 90])
 
 
+def test_repeated_lines_alone_can_reject(spark):
+    repeats = "".join(f"{prose(100 + i, 8)}\nmore\nmore\n" for i in range(20))
+    rows = [(i, prose(i), "en", "s", None, 1) for i in range(60)] + [(90, repeats, "en", "s", None, 1)]
+    judged = outliers.judge_documents(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()
+    assert [(r.doc_id, r.base_failed) for r in judged] == [(90, False)]
+
+
 def test_line_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     sizes, moves = np.array([3, 1, 4]), rng.normal(size=(2, 2))
