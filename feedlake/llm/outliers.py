@@ -3,6 +3,7 @@
 Every (language, source) group gets a robust centre and covariance by minimum covariance
 determinant: starting from medians, each step keeps the three quarters of the group's documents
 nearest to the estimate and estimates again.  Documents are judged by their Mahalanobis distance.
+Groups too small for an estimate of their own are judged by that of their language, or of all documents.
 All sums are combined before they are shuffled, so a source that holds most documents costs no more
 than any other.
 """
@@ -123,6 +124,27 @@ def robust_distances(points: DataFrame, least: list[float], keep: float = 0.75,
     return near.join(stage(scale, "scales"), GROUP).withColumn("distance", F.col("distance") / F.col("scale")).drop("center", "inverse", "scale")
 
 
+def with_judging_groups(points: DataFrame, fewest: int = 20) -> DataFrame:
+    """``points`` once for every group whose estimate they enter, named by ``lang`` and ``source``; ``judges``
+    marks the one that judges them: their own from ``fewest`` documents on, else their language, else all."""
+    sizes = stage(points.groupBy(GROUP).agg(F.count(F.lit(1)).alias("n_own")), "sizes")
+    languages = stage(sizes.groupBy("lang").agg(F.sum("n_own").alias("n_lang"), F.min("n_own").alias("n_least")), "languages")
+    small = bool(languages.where(F.col("n_lang") < fewest).head(1))
+    own, language = F.col("n_own") >= fewest, F.col("n_lang") >= fewest
+
+    def group(lang: Column, source: Column, judges: Column) -> Column:
+        return F.struct(lang.alias("lang"), source.alias("source"), judges.alias("judges"))
+
+    # Names begin with "=", so that no language or source is taken for the groups above it.
+    lang, source, every = F.concat(F.lit("="), "lang"), F.concat(F.lit("="), "source"), F.lit("")
+    groups = F.array(
+        F.when(own, group(lang, source, own)), F.when(language & (F.col("n_least") < fewest), group(lang, every, ~own)),
+        F.when(F.lit(small), group(every, every, ~own & ~language)),
+    )
+    rows = points.join(sizes, GROUP).join(languages, "lang").withColumn("group", F.explode(F.array_compact(groups)))
+    return rows.select(*(c for c in points.columns if c not in GROUP), F.struct(*GROUP).alias("named"), "group.*")
+
+
 def judge_documents(docs: DataFrame, limit: float = 20.5) -> DataFrame:
     """Per document its statistics, ``base_failed``, the ``distance`` from its group and the verdict ``kept``.
 
@@ -133,7 +155,9 @@ def judge_documents(docs: DataFrame, limit: float = 20.5) -> DataFrame:
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     points = stage(text_statistics(docs).select("*", failed.alias("base_failed"), *(c.alias(f"x{i}") for i, c in enumerate(_vector()))), "statistics")
-    judged = robust_distances(points.where("not base_failed"), list(STATISTICS.values())).withColumn("kept", F.col("distance") <= limit)
+    grouped = stage(with_judging_groups(points.where("not base_failed")), "groups")
+    judged = robust_distances(grouped, list(STATISTICS.values())).where("judges").withColumn("kept", F.col("distance") <= limit)
+    judged = judged.withColumns({c: F.col(f"named.{c}") for c in GROUP}).drop("named", "judges")
     out = judged.unionByName(points.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)}))
     return out.drop(*(f"x{i}" for i in range(len(STATISTICS))))
 

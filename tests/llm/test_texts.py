@@ -140,6 +140,15 @@ def test_repeated_lines_alone_can_reject(spark):
     assert [(r.doc_id, r.base_failed) for r in judged] == [(90, False)]
 
 
+def test_small_groups_are_judged_by_their_language_or_by_all(spark):
+    shouted = re.sub(" ", "%%% ", prose(90)).upper()
+    rows = [(i, prose(i), "en", "s", None, 1) for i in range(60)]
+    rows += [(90, shouted, "en", "t", None, 1), (91, prose(91), "en", "u", None, 1), (92, shouted, "xx", "s", None, 1), (93, prose(93), "xx", None, None, 1)]
+    judged = outliers.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(judged) == len(rows)
+    assert sorted((r.doc_id, r.lang, r.source) for r in judged if not r.kept) == [(90, "en", "t"), (92, "xx", "s")]
+
+
 def test_line_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     sizes, moves = np.array([3, 1, 4]), rng.normal(size=(2, 2))
