@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import feedlake
@@ -46,6 +46,21 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """``df``, stored, with each row's ``rank`` in its group (from 0, nulls first) and the group's ``size``.
+
+    Rows are dealt by ranges of group and order, so that a large group lies in many tasks, which are
+    then counted.  ``group`` is never null.
+    """
+    dealt = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    dealt = stage(dealt.withColumn("_row", F.monotonically_increasing_id()), "numbered").withColumn("_task", F.shiftright("_row", 33))
+    tasks = dealt.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count("_row").alias("_rows"))
+    whole = Window.partitionBy(group)
+    earlier = F.sum("_rows").over(whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = tasks.select(group, "_task", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("size"))
+    return dealt.join(tasks, [group, "_task"]).select(*df.columns, (F.col("_row") + F.col("_shift")).alias("rank"), "size")
+
+
 def text_bytes(df: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns and the text as UTF-8 bytes; null texts are empty."""
     return df.select(*keep, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
