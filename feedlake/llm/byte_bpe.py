@@ -13,8 +13,9 @@ place in the order of merges.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,21 @@ class ByteBpe:
     def __init__(self, path: str, max_pieces: int = 300_000):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {i: t for t, i in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        #: The longest token for each way to end: by the last three bytes, or by the whole of a shorter token.
+        self.longest: dict[bytes, int] = {}
+        for token, i in self.ranks.items():
+            self.tokens[i] = token
+            self.longest[token[-3:]] = max(len(token), self.longest.get(token[-3:], 0))
+        self.sizes = [len(t) for t in self.tokens]
+        self.lengths = np.array(self.sizes)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.max_pieces = max_pieces
         self.edges: dict[bytes, tuple[list, list] | None] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _edges(self, token: bytes) -> tuple[list, list] | None:
         """The first and the last parts that a token has while it is merged from single bytes.
@@ -96,58 +106,66 @@ class ByteBpe:
     def last_token(self, data: bytes, last: list[int | None], end: int) -> int:
         """The token that the first ``end`` bytes end in.
 
-        ``last`` has a place for every prefix, by its length.  What is found there is taken, what is
-        found out is stored, so a longer text goes on with the table of the shorter one.
+        ``last`` has a place for every prefix, by its length.  What is missing there is found out and
+        stored, so a longer text goes on with the table of the shorter one.
         """
-        if last[end] is None:
-            for start in range(max(0, end - self.longest), end):
-                token = self.ranks.get(data[start:end])
-                if token is None:
-                    continue
-                if start:
-                    pair = (self.last_token(data, last, start), token)
-                    fits = self.pairs.get(pair)
-                    if fits is None:
-                        fits = self.pairs[pair] = self._fits(*pair)
-                else:
-                    fits = self._edges(data[:end]) is not None
-                if fits:
-                    last[end] = token
-                    break
+        find = self.ranks.get
+        for start in range(max(0, end - self.longest.get(data[max(0, end - 3) : end], 2)), end):
+            token = find(data[start:end])
+            if token is None:
+                continue
+            if start:
+                before = last[start]
+                pair = (self.last_token(data, last, start) if before is None else before, token)
+                fits = self.pairs.get(pair)
+                if fits is None:
+                    fits = self.pairs[pair] = self._fits(*pair)
             else:
-                raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
-        return last[end]
+                fits = self._edges(data[:end]) is not None
+            if fits:
+                last[end] = token
+                return token
+        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
     def cut(self, data: bytes, last: list[int | None] | None = None) -> list[int]:
         """The tokens of a byte string; ``last`` is the table of a string that it begins with, if there is one."""
         last = [] if last is None else last
         last.extend([None] * (len(data) + 1 - len(last)))
         for end in range(STRIDE, len(data), STRIDE):  # keeps the search for earlier tokens short
-            self.last_token(data, last, end)
+            if last[end] is None:
+                self.last_token(data, last, end)
         ids, end = [], len(data)
         while end:
-            ids.append(self.last_token(data, last, end))
-            end -= len(self.tokens[ids[-1]])
+            token = last[end]
+            if token is None:
+                token = self.last_token(data, last, end)
+            ids.append(token)
+            end -= self.sizes[token]
         return ids[::-1]
 
-    def _piece(self, piece: str) -> list[int]:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        return [whole] if whole is not None else self.cut(data)
+    def _packed(self, piece: bytes) -> bytes:
+        whole = self.ranks.get(piece)
+        return array("i", self.cut(piece) if whole is None else [whole]).tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text.  Each distinct piece is cut once and kept as packed ids, in a bounded table
+        whose entries outlive it once if they are still in use."""
         pieces = PIECES.findall(text)
         if len(self.pieces) > self.max_pieces:
-            self.pieces.clear()
+            self.older, self.pieces = self.pieces, {}
+        if len(self.pairs) > self.max_pieces:
             self.pairs.clear()
         for p in set(pieces).difference(self.pieces):
-            self.pieces[p] = self._piece(p)
-        return list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
+            self.pieces[p] = self.older.get(p) or self._packed(p.encode())
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of all ids in a row."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        return self.bytes[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
-    def edit(self, text: str, ids: list[int], start: int, stop: int, new: str) -> tuple[str, list[int]]:
+    def edit(self, text: str, ids: np.ndarray, start: int, stop: int, new: str) -> tuple[str, np.ndarray]:
         """The text with ``new`` in place of ``text[start:stop]``, and its ids.
 
         Only the stretch from the last word end before the edit to the first one after it is encoded.
@@ -156,10 +174,10 @@ class ByteBpe:
         lo = next((i for i in range(start - 1, 0, -1) if WORD_END.match(text, i)), 0)
         after = WORD_END.search(text, stop + 1)
         hi = after.start() if after else len(text)
-        ends = np.cumsum([len(self.tokens[i]) for i in ids])
+        ends = np.cumsum(self.lengths[ids])
         kept = int(np.searchsorted(ends, len(text[:lo].encode()), "right"))
         rest = int(np.searchsorted(ends, len(text[:hi].encode()), "right"))
-        return text[:start] + new + text[stop:], ids[:kept] + self.encode(text[lo:start] + new + text[stop:hi]) + ids[rest:]
+        return text[:start] + new + text[stop:], np.concatenate([ids[:kept], self.encode(text[lo:start] + new + text[stop:hi]), ids[rest:]])
 
 
 _ENCODERS: dict[str, ByteBpe] = {}
@@ -172,9 +190,9 @@ def encoder(path: str) -> ByteBpe:
     return _ENCODERS[path]
 
 
-def _lists(ids: list[list[int]]) -> pa.ListArray:
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
 
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
@@ -200,8 +218,11 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
-                decoded = [bpe.decode(i or ()) for i in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+                ids = part.column("ids").fill_null([])
+                flat = ids.flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(bpe.lengths[flat])])[np.cumsum([0, *ids.value_lengths().to_pylist()])].astype(np.int32)
+                decoded = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(bpe.decode(flat))])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
@@ -218,7 +239,7 @@ def edit_texts(edits: DataFrame, path: str) -> DataFrame:
         bpe = encoder(path)
         for b in record_groups(batches, 1 << 22):
             rows = zip(*(b.column(c).to_pylist() for c in ("text", "ids", "start", "stop", "new")))
-            done = [bpe.edit(text, ids or [], start, stop, new) for text, ids, start, stop, new in rows]
+            done = [bpe.edit(text, np.array(ids or [], np.int32), start, stop, new) for text, ids, start, stop, new in rows]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([t for t, _ in done], pa.string()), _lists([i for _, i in done])], ["doc_id", "text", "ids"])
 
     given = edits.select(

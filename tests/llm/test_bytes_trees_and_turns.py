@@ -32,8 +32,8 @@ def test_byte_ids_equal_the_librarys_and_decode_to_the_text(bpe, library):
     rng = random.Random(1)
     for text in ["", "0" * 5000, "qz" * 3000, " " * 700, *(mixed(rng, 40) for _ in range(3000))]:
         ids = bpe.encode(text)
-        assert ids == library.encode_ordinary(text)
-        assert bpe.decode(ids) == text.encode()
+        assert ids.tolist() == library.encode_ordinary(text)
+        assert bpe.decode(ids).tobytes() == text.encode()
 
 
 def test_a_longer_piece_goes_on_with_the_table_of_a_shorter_one(bpe):
@@ -50,7 +50,7 @@ def test_edited_texts_have_the_ids_of_the_new_text(bpe, library):
         stop = rng.randint(start, len(text) + 2)
         edited, ids = bpe.edit(text, bpe.encode(text), start, stop, new)
         assert edited == text[:start] + new + text[stop:]
-        assert ids == library.encode_ordinary(edited)
+        assert ids.tolist() == library.encode_ordinary(edited)
 
 
 def test_documents_with_nulls_and_repeats_are_encoded_decoded_and_edited(spark, bpe):
@@ -58,11 +58,11 @@ def test_documents_with_nulls_and_repeats_are_encoded_decoded_and_edited(spark,
     rows = [(1, "one two.", 7), (1, "one two.", 7), (None, "x", 7), (2, None, 7), (3, "", 7), (4, "long word " * 9000, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
     got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path).collect()
-    assert [(r.doc_id, list(r.ids), bytes(r.decoded)) for r in got] == [(d, bpe.encode(t or ""), (t or "").encode()) for d, t, _ in rows]
+    assert [(r.doc_id, list(r.ids), bytes(r.decoded)) for r in got] == [(d, bpe.encode(t or "").tolist(), (t or "").encode()) for d, t, _ in rows]
     assert byte_bpe.encode_texts(docs.limit(0), path).count() == 0
-    edits = spark.createDataFrame([(1, "one two", bpe.encode("one two"), 7, 7, " three"), (2, None, None, None, None, None)], "doc_id long, text string, ids array<int>, start long, stop long, new string")
+    edits = spark.createDataFrame([(1, "one two", bpe.encode("one two").tolist(), 7, 7, " three"), (2, None, None, None, None, None)], "doc_id long, text string, ids array<int>, start long, stop long, new string")
     got = byte_bpe.edit_texts(edits, path).collect()
-    assert [(r.text, list(r.ids)) for r in got] == [("one two three", bpe.encode("one two three")), ("", [])]
+    assert [(r.text, list(r.ids)) for r in got] == [("one two three", bpe.encode("one two three").tolist()), ("", [])]
 
 
 def sha(*parts):
