@@ -181,7 +181,7 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
     """``docs`` without benchmark passages: covered spans are cut out, and documents of which more than
     ``max_share`` of the words are covered are dropped.  Texts without a hit stay as they are."""
     found = find_passages(docs, items, window).where("n_hit > 0")
-    hits = found.select(F.col("doc_id").alias("_doc"), "spans", (F.col("n_hit") > max_share * F.col("n_words")).alias("_drop")).dropDuplicates(["_doc"])
+    hits = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"), (F.col("n_hit") > max_share * F.col("n_words")).alias("_drop")).dropDuplicates(["_doc"])
 
     @F.udf("string")
     def without(text, spans):
@@ -194,7 +194,7 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
         return b"".join([*out, raw[at:]]).decode("utf-8", "surrogatepass")
 
     joined = docs.join(hits, F.col("doc_id") == F.col("_doc"), "left").where("_drop is null or not _drop")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(without("text", "spans"))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without("text", "_spans"))
     return joined.withColumn("text", text).select(docs.columns)
 
 

@@ -268,7 +268,7 @@ def score_documents(docs: DataFrame, train) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    words = frequent_words(docs)
+    words = frequent_words(docs.where("train"))
     rows = count_words(docs, words)
     counts = np.zeros(len(words), np.int64)
     for r in rows.where("doc is null").groupBy("n").agg(F.max("count").alias("count")).collect():

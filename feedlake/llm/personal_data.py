@@ -55,7 +55,7 @@ def fixed_spans(text: str) -> dict[str, list[tuple[int, int]]]:
         out["email"] = _emails(text)
     if _DIGIT.search(text):
         if "." in text:
-            out["ip"] = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+            out["ip"] = [m.span() for m in _IP.finditer(text) if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 16:
                 digits = re.sub("[ -]", "", m[0])

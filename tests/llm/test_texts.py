@@ -213,3 +213,26 @@ def test_every_operator_takes_an_empty_table(spark, docs):
     assert os.path.exists(path)
     assert near_duplicates.group_similar(none).count() == packing.pack_documents(none, path, 1).count() == outliers.judge_documents(none).count() == 0
     assert token_codec.read_token_files(token_codec.write_token_files(none, path, 2)).count() == personal_data.find_personal_data(none).count() == 0
+
+
+def test_a_very_long_number_is_no_address():
+    zeros = "0" * 5000
+    assert personal_data.fixed_spans(f"{zeros}.1.2.3 {zeros}1.2.3.256 9{zeros}.1.2.3")["ip"] == [(0, 5006)]
+
+
+def test_passages_are_cut_from_rows_with_clashing_columns(spark):
+    passage = prose(5, 12)
+    docs = spark.createDataFrame([(1, f"{prose(6, 40)} {passage} {prose(7, 40)}", "a", 1), (2, None, "b", 2)], "doc_id long, text string, spans string, items int")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.cut_passages(docs, items).collect()}
+    assert passage.split()[5] not in got[1].text and got[1].spans == "a" and got[2].text is None
+
+
+def test_held_out_texts_move_no_other_score(spark):
+    rows = [(i, prose(i % 7, 30)) for i in range(12)]
+    scores = []
+    for text in ("", "aeiou unseen " * 300):
+        docs = spark.createDataFrame([(i, text if i == 3 else t) for i, t in rows], "doc_id long, text string")
+        found = language_model.score_documents(docs, docs.doc_id != 3).collect()
+        scores.append({r.doc_id: (r.base_score, r.score) for r in found if r.doc_id != 3})
+    assert all(scores[0][i] == pytest.approx(scores[1][i]) for i in scores[0])
