@@ -17,10 +17,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.feeds import Feed
+from feedlake.plans.lake import feed_path, ingest_feed_to_lake
+
 DAY_SUFFIX = "__by_day"
 
 
@@ -56,6 +60,23 @@ def refresh_external(spark: SparkSession, name: str, partitioned: bool = False)
     return spark.table(name)
 
 
+def load_warehouse(
+    spark: SparkSession, listing: DataFrame, landing_root: str, lake_root: str, database: str, location: str, feeds: Iterable[Feed]
+) -> dict[str, str]:
+    """Publish each feed's current months to the lake, expose them as one external table and rebuild its day-partitioned table.
+
+    Returns the partitioned table's name by feed.
+    """
+    ensure_database(spark, database, location)
+    names = {}
+    for f in feeds:
+        ingest_feed_to_lake(spark, listing, landing_root, lake_root, f)
+        months = register_external(spark, f"{database}.{f.name}_tripdata_external_table", feed_path(lake_root, f), partitioned=True)
+        names[f.name] = f"{database}.{f.name}_tripdata_partitioned_table"
+        rebuild_partitioned(spark, months.select(*f.column_names), names[f.name], f.pickup, location)
+    return names
+
+
 def _version_name(name: str) -> str:
     return f"{name}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedlake.feeds import YELLOW
 from feedlake.plans import relational as rel
 from feedlake.plans.lake import feed_path, ingest_feed_to_lake, load_current
+from feedlake.plans.pruning import pruning_report
 from feedlake.plans.warehouse import (
     ensure_database, rebuild_or_keep, rebuild_partitioned, register_external, rows_per_day, time_range_scan,
 )
@@ -76,3 +77,11 @@ def test_monthly_tables_report_missing_months(spark, tmp_path, landing):
     target = CatalogTarget(spark, "rel_b", str(tmp_path / "rel"))
     got = {r.period: (r.table_name, r.rows) for r in rel.ingest_monthly_tables(spark, lst, root, YELLOW, target, "2020-12", "2021-03").collect()}
     assert got == {"2020-12": (None, None), "2021-01": ("yellow_taxi_2021_01", 6), "2021-02": ("yellow_taxi_2021_02", 1)}
+
+
+def test_pruning_is_measured_on_the_read(spark, tmp_path, landing):
+    name = _warehouse(spark, tmp_path, landing, "wh_d")
+    # The table has the days 31 December, 5 and 31 January and 1 February, and one for null pickups.
+    ranges = [("2021-01-01 00:00:00", "2021-02-01 00:00:00"), ("2021-01-31 22:00:00", "2021-02-01 02:00:00"), ("2020-01-01 00:00:00", "2020-03-01 00:00:00")]
+    got = [tuple(r)[2:] for r in pruning_report(spark, name, YELLOW.pickup, ranges).collect()]
+    assert got == [(31, 2, 3), (2, 2, 2), (60, 0, 0)]
