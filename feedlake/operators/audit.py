@@ -1,34 +1,77 @@
-"""Load audits: what a load read, what it wrote, and whether the two agree."""
+"""Load audits: what lies in storage, what a load wrote, and whether the two agree.
+
+The stored side is read as plain lines, by the files that the landing listing names, and cut into fields
+here.  It shares the rules for single values with the loads, but not their way of finding, grouping and
+reading files, so that a file or a column which a load loses shows up.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.feeds import Feed
 from feedlake.functions import timestamps as ts
+from feedlake.operators.conform import conform
+from feedlake.sources.csv import CSV_READ_OPTIONS, first_lines, header_columns, number
+from feedlake.sources.landing import delivery_path, path_file_id
 
 
 def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
-def load_audit(raw: DataFrame, written: DataFrame, feed: Feed) -> DataFrame:
-    """Per source file: rows read, rows written, null pickups after parsing and invalid pickup text.
+def stored_rows(spark: SparkSession, files: DataFrame, landing_root: str, feed: Feed) -> DataFrame:
+    """The lines of the listed files as rows of the feed: all columns by name, numbers typed, times as text.
+
+    ``files`` has ``file_id``, ``file_name`` and ``header`` (looked up in the file where it is null) and may
+    have ``period``; they come with each row.
+    """
+    path = delivery_path(landing_root, F.col("file_id"), F.col("file_name"))
+    listed = files.withColumn("path", path).collect()
+    unlisted = [r["path"] for r in listed if r["header"] is None]
+    found = first_lines(spark, unlisted) if unlisted else {}
+    headers = [(r["file_id"], r["header"] or found.get(r["file_id"])) for r in listed]
+    width = max((len(header_columns(h)) for _, h in headers if h), default=1)
+    columns = spark.createDataFrame([(i, h, header_columns(h or "")) for i, h in headers], "file_id long, _header string, _columns array<string>")
+
+    lines = spark.read.text([r["path"] for r in listed]) if listed else spark.createDataFrame([], "value string")
+    lines = lines.select("value", (path_file_id(F.col("_metadata.file_path")) if listed else F.lit(None).cast("long")).alias("file_id"))
+    layout = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k == "escape"}
+    parsed = F.from_csv("value", layout.simpleString()[len("struct<"):-1].replace(":", " "), options)
+    rows = lines.join(columns, "file_id").where((F.col("value") != F.col("_header")) & (F.trim("value") != "")).withColumn("_line", parsed)
+    fields = F.array(*(F.col(f"_line.f{i}") for i in range(width)))
+
+    def column(name: str) -> Column:
+        text, kind = F.get(fields, F.array_position("_columns", name).cast("int") - 1), feed.raw_type_of(name)
+        return (text if isinstance(kind, T.StringType) else number(text, kind)).alias(name)
+
+    rows = rows.select("file_id", *(column(c) for c in feed.column_names))
+    return rows.join(files.drop("header"), "file_id")
+
+
+def fingerprint(feed: Feed) -> Column:
+    """An aggregate over conformed rows that changes with any value or repeat, but not with their order."""
+    return F.sum(F.xxhash64(*feed.column_names).cast("decimal(38,0)"))
+
+
+def load_audit(stored: DataFrame, written: DataFrame, feed: Feed) -> DataFrame:
+    """Per source file: rows read, rows written, null pickups after parsing, invalid pickup text, and whether the rows are the ``same``.
 
-    ``raw`` is the rows as read (file_id, file_name, pickup text); ``written``
-    the loaded rows with their file_id.  Both sides are aggregated per file
-    before they meet, so the join is file-sized.
+    ``stored`` are the files' own rows (``stored_rows``), ``written`` the loaded rows with their file_id.
+    Both sides are aggregated per file before they meet, so the join is file-sized.
     """
     p = F.col(feed.pickup)
-    read = raw.groupBy("file_id", "file_name").agg(
-        _count().alias("rows_read"),
-        F.count_if(ts.parse_wallclock(p).isNull()).alias("null_pickups"),
-        F.count_if(ts.is_invalid(p)).alias("invalid_pickups"),
+    checked = stored.withColumn("_null", ts.parse_wallclock(p).isNull()).withColumn("_invalid", ts.is_invalid(p))
+    read = conform(checked, feed, keep=("file_id", "file_name", "_null", "_invalid")).groupBy("file_id", "file_name").agg(
+        _count().alias("rows_read"), F.count_if("_null").alias("null_pickups"), F.count_if("_invalid").alias("invalid_pickups"), fingerprint(feed).alias("_read")
     )
-    wrote = written.groupBy("file_id").agg(_count().alias("rows_written"))
+    wrote = written.groupBy("file_id").agg(_count().alias("rows_written"), fingerprint(feed).alias("_wrote"))
     return read.join(wrote, "file_id", "left").select(
-        "file_name", "rows_read", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"), "null_pickups", "invalid_pickups"
+        "file_name", "rows_read", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"), "null_pickups", "invalid_pickups",
+        F.col("_read").eqNullSafe(F.col("_wrote")).alias("same"),
     )
 
 
