@@ -8,8 +8,10 @@ test), one is created once per process and set on the session.
 from __future__ import annotations
 
 import logging
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it, unless it is installed on the executors."""
+    root, env = str(Path(__file__).resolve().parent.parent), spark.sparkContext.environment
+    if root not in env.get("PYTHONPATH", "").split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(filter(None, [env.get("PYTHONPATH"), root]))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
