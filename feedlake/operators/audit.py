@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from feedlake.feeds import Feed
 from feedlake.functions import timestamps as ts
 from feedlake.operators.conform import conform
-from feedlake.sources.csv import CSV_READ_OPTIONS, first_lines, header_columns, number
+from feedlake.sources.csv import CSV_READ_OPTIONS, header_columns, number, with_headers
 from feedlake.sources.landing import delivery_path, path_file_id
 
 
@@ -29,10 +29,8 @@ def stored_rows(spark: SparkSession, files: DataFrame, landing_root: str, feed:
     have ``period``; they come with each row.
     """
     path = delivery_path(landing_root, F.col("file_id"), F.col("file_name"))
-    listed = files.withColumn("path", path).collect()
-    unlisted = [r["path"] for r in listed if r["header"] is None]
-    found = first_lines(spark, unlisted) if unlisted else {}
-    headers = [(r["file_id"], r["header"] or found.get(r["file_id"])) for r in listed]
+    listed = with_headers(spark, files, landing_root).withColumn("path", path).collect()
+    headers = [(r["file_id"], r["header"]) for r in listed]
     width = max((len(header_columns(h)) for _, h in headers if h), default=1)
     columns = spark.createDataFrame([(i, h, header_columns(h or "")) for i, h in headers], "file_id long, _header string, _columns array<string>")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedlake.feeds import Feed
 from feedlake.functions.timestamps import NULL_TOKENS
 from feedlake.operators.inspect import SPARK_TYPES, STRING, TIMESTAMP, infer_types_by
-from feedlake.sources.csv import header_columns, read_deliveries
+from feedlake.sources.csv import header_columns, read_deliveries, with_headers
 
 
 def _typed(col: str, dtype: str) -> F.Column:
@@ -30,19 +30,28 @@ def _typed(col: str, dtype: str) -> F.Column:
     return clean.try_cast(SPARK_TYPES[dtype]).alias(col)
 
 
-def month_schemas(spark: SparkSession, files: DataFrame, landing_root: str, feed: Feed, infer_timestamps: bool = False) -> dict[str, list[tuple[str, str]]]:
-    """Per period, the month's header columns with their inferred types (one aggregation job)."""
+def month_schemas(
+    spark: SparkSession, files: DataFrame, landing_root: str, feed: Feed, infer_timestamps: bool = False, one_type: bool = False
+) -> dict[str, list[tuple[str, str]]]:
+    """Per period, the month's header columns with their inferred types (one aggregation job).
+
+    With ``one_type`` a column's type is inferred over all months at once, so that one table can hold them.
+    """
     text = read_deliveries(spark, files, landing_root, feed, text_only=True)
     cols = [c for c in text.columns if c not in ("file_id", "file_name", "period", "feed", "status", "arrived_at", "url", "size_bytes")]
-    inferred = infer_types_by(text, "period", cols, infer_timestamps=infer_timestamps).collect()
+    group = F.lit("") if one_type else F.col("period")
+    inferred = infer_types_by(text.withColumn("_group", group), "_group", cols, infer_timestamps=infer_timestamps).collect()
     headers = {r["period"]: header_columns(r["header"]) for r in files.select("period", "header").collect()}
-    types = {(r["period"], r["column_name"]): r["data_type"] for r in inferred}
-    return {p: [(c, types.get((p, c), STRING)) for c in hdr] for p, hdr in headers.items()}
+    types = {(r["_group"], r["column_name"]): r["data_type"] for r in inferred}
+    return {p: [(c, types.get(("" if one_type else p, c), STRING)) for c in hdr] for p, hdr in headers.items()}
 
 
-def publish_as_is(spark: SparkSession, files: DataFrame, landing_root: str, feed: Feed, path: str, infer_timestamps: bool = False) -> dict[str, list[tuple[str, str]]]:
+def publish_as_is(
+    spark: SparkSession, files: DataFrame, landing_root: str, feed: Feed, path: str, infer_timestamps: bool = False, one_type: bool = False
+) -> dict[str, list[tuple[str, str]]]:
     """Write each listed month (files carry ``period``) with its own columns and inferred types."""
-    schemas = month_schemas(spark, files, landing_root, feed, infer_timestamps)
+    files = with_headers(spark, files, landing_root)
+    schemas = month_schemas(spark, files, landing_root, feed, infer_timestamps, one_type)
     groups: dict[tuple, list[str]] = {}
     for p, sch in schemas.items():
         groups.setdefault(tuple(sch), []).append(p)

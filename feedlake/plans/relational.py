@@ -17,7 +17,7 @@ from feedlake.feeds import Feed
 from feedlake.functions import timestamps as ts
 from feedlake.functions.periods import month_range, monthly_table_name, next_period
 from feedlake.operators.conform import conform_columns, invalid_time_counts
-from feedlake.sources.csv import header_columns, read_deliveries
+from feedlake.sources.csv import header_columns, read_deliveries, with_headers
 from feedlake.sources.landing import current_deliveries
 
 
@@ -35,6 +35,7 @@ def delivery(listing: DataFrame, feed: Feed, period: str) -> DataFrame:
 
 def header_rows(spark: SparkSession, files: DataFrame, landing_root: str, feed: Feed) -> tuple[DataFrame, list[str]]:
     """Rows of the files bound by name, and the column list of the first header in period order."""
+    files = with_headers(spark, files, landing_root)
     first = files.orderBy("period").select("header").first()
     if first is None:
         raise ValueError("no delivered file to load")
@@ -55,7 +56,7 @@ def ingest_csv_to_table(spark: SparkSession, listing: DataFrame, landing_root: s
 
 def create_empty_table(spark: SparkSession, listing: DataFrame, landing_root: str, feed: Feed, period: str, target, table: str) -> DataFrame:
     """Drop and recreate ``table`` empty, with the delivery's header columns and their declared types."""
-    header = delivery(listing, feed, period).select("header").first()
+    header = with_headers(spark, delivery(listing, feed, period), landing_root).select("header").first()
     if header is None:
         raise ValueError(f"{feed.name} {period} was not delivered")
     cols = header_columns(header["header"])
@@ -100,6 +101,7 @@ def ingest_monthly_tables(
         end = last or start
     months = [r["period"] for r in month_range(spark, start, end).collect()]
     files = cur.where((F.col("period") >= start) & (F.col("period") < end)).select("file_id", "file_name", "header", "period")
+    files = with_headers(spark, files, landing_root)
     delivered = {r["period"]: r["header"] for r in files.select("period", "header").collect()}
     reports = []
     for p in months:

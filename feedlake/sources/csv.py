@@ -71,6 +71,16 @@ def first_lines(spark: SparkSession, paths: list[str]) -> dict[int, str]:
     return {r["file_id"]: r["header"] for r in first.collect()}
 
 
+def with_headers(spark: SparkSession, files: DataFrame, landing_root: str) -> DataFrame:
+    """The listed deliveries, each with its header: where the listing has none, it is read from the file."""
+    path = delivery_path(landing_root, F.col("file_id"), F.col("file_name"))
+    unlisted = [r["path"] for r in files.where("header is null").select(path.alias("path")).collect()]
+    if not unlisted:
+        return files
+    found = spark.createDataFrame(list(first_lines(spark, unlisted).items()), "file_id long, _found string")
+    return files.join(found, "file_id", "left").withColumn("header", F.coalesce("header", "_found")).select(*files.columns)
+
+
 def read_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,

@@ -22,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.sources.slices import slice_conditions, tile_query
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -70,9 +72,19 @@ class CatalogTarget:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def read_slices(self, table: str, column: str, slices: int) -> DataFrame:
-        """Read the table in parallel; catalog tables are already split by file ranges, each row read once."""
-        return self.read(table)
+    def slice_conditions(self, table: str, columns: list[str], slices: int) -> list[str]:
+        def profile(column: str, where: str, n: int) -> tuple[list, float]:
+            steps = [(i + 1) / n for i in range(n)]
+            marks, filled = self.read(table).where(where).agg(F.percentile_approx(column, steps), F.avg(F.col(column).isNotNull().cast("int"))).first()
+            return marks or [], 1 - filled if filled is not None else 0
+
+        return slice_conditions(profile, columns, slices)
+
+    def read_slices(self, table: str, columns: list[str], slices: int) -> DataFrame:
+        """Read the table once and deal it into one partition per slice of about equal size, by the numeric ``columns`` in turn."""
+        conditions = self.slice_conditions(table, columns, slices)
+        place = F.coalesce(*(F.when(F.expr(c), i) for i, c in enumerate(conditions)))
+        return self.read(table).repartitionById(len(conditions), place)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
@@ -105,16 +117,10 @@ class JdbcTarget:
         """Run SQL in the database and return its result as a DataFrame."""
         return self.spark.read.format("jdbc").option("url", self.url).option("query", sql).options(**self.properties).load()
 
-    def read_slices(self, table: str, column: str, slices: int) -> DataFrame:
-        """Read ``table`` in ``slices`` parallel range queries on ``column``.
-
-        Bounds only set the stride: Spark's first and last slices are open
-        ended and the first also takes nulls, so no row is missed or read twice.
-        """
-        b = self.query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-        if b is None or b["lo"] is None:
-            return self.read(table)
-        return self.spark.read.jdbc(
-            self.url, table, column=column, lowerBound=int(b["lo"]), upperBound=int(b["hi"]) + 1,
-            numPartitions=slices, properties=self.properties,
-        )
+    def read_slices(self, table: str, columns: list[str], slices: int) -> DataFrame:
+        """Read ``table`` by about ``slices`` parallel queries of equal size, cut along the numeric ``columns`` in turn."""
+        def profile(column: str, where: str, n: int) -> tuple[list, float]:
+            tiles = self.query(tile_query(table, column, where, n)).collect()
+            return [t["mark"] for t in tiles], 1 - tiles[0]["filled"] / tiles[0]["rows_in_all"] if tiles else 1
+
+        return self.spark.read.jdbc(self.url, table, predicates=slice_conditions(profile, columns, slices), properties=self.properties)
