@@ -44,6 +44,11 @@ def month_of(ts: Column) -> Column:
     return F.date_format(F.to_date(ts), "yyyy-MM")
 
 
+def hour_of(ts: str) -> Column:
+    """Start of the hour of a TIMESTAMP_NTZ column, without any zone conversion."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def next_period(period: Column) -> Column:
     return F.date_format(F.add_months(F.to_date(F.concat(period, F.lit("-01"))), 1), "yyyy-MM")
 

@@ -16,6 +16,7 @@ from feedlake.feeds import FEEDS, FHV, GREEN, YELLOW, Feed
 from feedlake.functions import timestamps as ts
 from feedlake.functions.periods import check_period, month_of
 from feedlake.functions.timestamps import null_token_sql, wallclock_sql
+from feedlake.session import scratch_path
 from feedlake.sources.landing import FEED_FILES_SQL, current_deliveries, landing_inventory
 from feedlake.sources.tables import all_feed_records, raw_records, read_table
 
@@ -75,10 +76,10 @@ WHERE NOT EXISTS (SELECT 1 FROM current_files c WHERE c.feed = w.feed AND c.peri
 # ---------------------------------------------------------------- header drift
 
 def schema_drift(listing: DataFrame, feeds=("yellow", "green", "fhv")) -> DataFrame:
-    """Header columns missing, added or moved per feed and month, against the feed's latest month."""
+    """Header columns missing, added or moved per feed and month, against the feed's latest month; names compare exactly."""
     cur = current_deliveries(listing, feeds).where(F.col("header").isNotNull())
     cols = cur.select("feed", "period", F.posexplode(F.split("header", ",")).alias("pos", "column_name")).select(
-        "feed", "period", F.trim("column_name").alias("column_name"), (F.col("pos") + 1).cast("int").alias("position")
+        "feed", "period", "column_name", (F.col("pos") + 1).cast("int").alias("position")
     )
     latest = cur.groupBy("feed").agg(F.max("period").alias("ref_period"))
     ref = cols.join(latest, (cols.feed == latest.feed) & (cols.period == latest.ref_period), "left_semi").select(
@@ -104,7 +105,7 @@ def schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCHEMA_DRIFT_SQL = "WITH " + FEED_FILES_SQL + """,
 cur AS (SELECT c.feed, c.period, l.header FROM current_files c JOIN landing_files l USING (file_id) WHERE l.header IS NOT NULL),
-cols AS (SELECT feed, period, trim(unnest(string_split(header, ','))) AS column_name,
+cols AS (SELECT feed, period, unnest(string_split(header, ',')) AS column_name,
                 CAST(generate_subscripts(string_split(header, ','), 1) AS INTEGER) AS position FROM cur),
 ref AS (SELECT c.feed, c.column_name, c.position AS ref_position FROM cols c
         WHERE c.period = (SELECT max(period) FROM cur WHERE cur.feed = c.feed))
@@ -189,9 +190,12 @@ def invalid_values(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def invalid_timestamp_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invalid_timestamp_quarantine_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the invalid texts of all feeds to the quarantine table at ``path``, replacing it, and read it back."""
     parts = [invalid_values(raw_records(spark, tables_dir, f), f) for f in ALL]
-    return reduce(DataFrame.unionByName, parts)
+    path, found = path or scratch_path(spark, "quarantine"), reduce(DataFrame.unionByName, parts)
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 INVALID_TIMESTAMP_QUARANTINE_SQL = "WITH " + FEED_FILES_SQL + ",\ncells AS (\n" + "\nUNION ALL\n".join(

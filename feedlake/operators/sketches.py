@@ -78,17 +78,22 @@ SELECT feed, pickup_month, pu_location_id, share FROM s WHERE share >= 0.05
 """
 
 
+#: What tells one trip from another in a sample; few columns, so that a quick look reads few.
+SAMPLE_KEY = ["file_id", YELLOW.pickup, YELLOW.dropoff, "pu_location_id", "do_location_id", "total_amount"]
+
+
 def sampled_zone_counts(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Rows kept per pickup zone in a seeded Bernoulli sample, and the scaled estimate of all rows."""
+    """Rows kept per pickup zone in a seeded Bernoulli sample, and the scaled estimate of all rows.
+
+    A hash of seed and trip decides, so the same trips are kept however the table's files are split.
+    Repeats of a trip are kept or left together.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    return (
-        trips.sample(withReplacement=False, fraction=fraction, seed=seed)
-        .groupBy("pu_location_id")
-        .agg(F.count(F.lit(1)).alias("sampled"))
-        .withColumn("estimate", F.col("sampled") / F.lit(fraction))
-    )
+    steps = 1 << 40
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *SAMPLE_KEY), F.lit(steps)) < int(fraction * steps)
+    return trips.where(drawn).groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("sampled")).withColumn("estimate", F.col("sampled") / F.lit(fraction))
 
 
 def sampled_zone_estimate_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return sampled_zone_counts(feed_trips(spark, tables_dir, YELLOW).select("pu_location_id"), fraction, seed)
+    return sampled_zone_counts(feed_trips(spark, tables_dir, YELLOW), fraction, seed)

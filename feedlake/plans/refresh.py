@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,29 +22,21 @@ from feedlake.operators.conform import conform, pickup_date
 from feedlake.session import scratch_path
 from feedlake.sources.csv import read_deliveries
 from feedlake.sources.landing import current_deliveries
+from feedlake.sources.tables import read_if_present
 
 DAY = "pickup_date"
 REPORT = f"feed string, {DAY} date, rows_before bigint, rows_after bigint"
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def day_table(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The table's rows with ``file_id`` and ``pickup_date``; no rows before the first refresh."""
     fields = [T.StructField("file_id", T.LongType()), *feed.schema().fields, T.StructField(DAY, T.DateType())]
-    return _read_if_present(spark, path, T.StructType(fields))
+    return read_if_present(spark, path, T.StructType(fields))
 
 
 def held_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """``period`` and the ``held`` file id of every month in the table."""
-    log = _read_if_present(spark, f"{path}_deliveries", "period string, file_id bigint, applied bigint")
+    log = read_if_present(spark, f"{path}_deliveries", "period string, file_id bigint, applied bigint")
     return log.groupBy("period").agg(F.max_by("file_id", "applied").alias("held"))
 
 

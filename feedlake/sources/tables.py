@@ -8,8 +8,10 @@ and the relational target's catalog listing (``db_tables``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.feeds import Feed
 from feedlake.operators.conform import conform
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table that nobody may have written yet; then it has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def raw_records(spark: SparkSession, tables_dir: str, feed: Feed, statuses=(CURRENT,)) -> DataFrame:
     """Raw lines of the feed's deliveries with the given statuses, tagged with file_name, feed and period."""
     return tag_records(

@@ -59,7 +59,9 @@ def streaming_daily_counts(spark: SparkSession, listing: DataFrame, landing_root
             contrib = rows.groupBy(F.lit(name).alias("feed"), "period", F.to_date(feed.pickup).alias("pickup_date")).agg(
                 F.count(F.lit(1)).alias("trips")
             )
-            contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "period").parquet(state_root)
+            # Without this entry a delivery that has no rows would leave its month's former counts in place.
+            own = months.where(F.col("feed") == name).select("feed", "period", F.lit(None).cast("date").alias("pickup_date"), F.lit(0).cast("long").alias("trips"))
+            contrib.unionByName(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "period").parquet(state_root)
 
     run_until_caught_up(arrivals(spark, landing_root), handle, checkpoint)
 
@@ -68,7 +70,7 @@ def daily_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """Current trips per feed and pickup day: the sum of every month's latest contribution."""
     return spark.read.parquet(state_root).groupBy(F.col("feed").cast("string").alias("feed"), "pickup_date").agg(
         F.sum("trips").cast("bigint").alias("trips")
-    )
+    ).where("trips > 0")
 
 
 def streaming_arrival_log(spark: SparkSession, listing: DataFrame, landing_root: str, log_root: str, checkpoint: str) -> None:

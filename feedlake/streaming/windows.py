@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import Feed
 from feedlake.functions import timestamps as ts
+from feedlake.functions.periods import hour_of
 from feedlake.sources.csv import read_deliveries
+from feedlake.sources.tables import read_if_present
 from feedlake.streaming.arrivals import arrivals, batch_files, run_until_caught_up
 
 
@@ -24,10 +26,7 @@ def _write(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def _watermark_before(spark: SparkSession, state_root: str, epoch: int):
-    try:
-        prev = spark.read.parquet(f"{state_root}/marks").where(F.col("batch") < epoch)
-    except Exception:  # no batch has completed yet
-        return None
+    prev = read_if_present(spark, f"{state_root}/marks", "max_pickup timestamp_ntz, batch int").where(F.col("batch") < epoch)
     return prev.agg(F.max("max_pickup")).first()[0]
 
 
@@ -61,7 +60,7 @@ def hourly_zone_windows(
             late = F.lit(False)
         rows = rows.withColumn("late", late)
         accepted = rows.where(~F.col("late"))
-        counts = accepted.groupBy(F.date_trunc("hour", "pickup").alias("window_start"), "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
+        counts = accepted.groupBy(hour_of("pickup").alias("window_start"), "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
         _write(counts, f"{state_root}/counts", epoch)
         _write(rows.where(F.col("late")).groupBy("file_id").agg(F.count(F.lit(1)).alias("late_rows")), f"{state_root}/late", epoch)
         new_max = accepted.agg(F.max("pickup").alias("max_pickup"))

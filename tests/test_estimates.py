@@ -60,3 +60,9 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for v in ids:
         assert abs(got[v] - r[idx[v]]) < 1e-9
+
+
+def test_sample_does_not_depend_on_how_rows_are_laid_out(spark, tiny_dir):
+    trips = feed_trips(spark, tiny_dir, YELLOW)
+    a, b = (sorted(sketches.sampled_zone_counts(t, 0.3).collect()) for t in (trips, trips.repartition(7, "total_amount")))
+    assert a == b and 0.25 < sum(r.sampled for r in a) / trips.count() < 0.35

@@ -41,3 +41,17 @@ def test_incremental_ingest_resumes_and_replaces_corrected_month(spark, tmp_path
     assert got == {("2021-01", 1): 6, ("2021-02", 3): 1}
     entries = {r.file_id: (r.action, r.rows) for r in ingest.arrival_log(spark, log).collect()}
     assert entries == {1: ("loaded", 6), 2: ("loaded", 2), 3: ("loaded", 1), 4: ("skipped", None)}
+
+
+def test_a_correction_without_rows_takes_back_a_months_counts(spark, tmp_path):
+    files = [f if f[0] != 3 else (*f[:3], []) for f in standard_files() if f[2]]
+    write_landing(str(tmp_path / "src"), files)
+    lst, root = listing(spark, files, ARRIVALS), str(tmp_path / "landing")
+    counts = []
+    for step in (files[:2], files[2:]):
+        for f in step:
+            _arrive(str(tmp_path / "src"), root, f[0], f[1])
+        ingest.streaming_daily_counts(spark, lst, root, str(tmp_path / "state"), str(tmp_path / "ck"))
+        counts.append({r.pickup_date: r.trips for r in ingest.daily_counts(spark, str(tmp_path / "state")).collect()})
+    february = {dt.date(2021, 2, 1): 1, dt.date(2021, 2, 2): 1}
+    assert counts[0] == {**counts[1], **february} and sum(counts[1].values()) == 6

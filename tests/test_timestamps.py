@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.functions.periods import hour_of
 from feedlake.functions import timestamps as ts
 
 
@@ -50,3 +51,13 @@ def test_day_boundary_goes_to_two_days(spark):
     df = spark.createDataFrame([("2021-01-01 23:59:59",), ("2021-01-02 00:00:00",)], "s string")
     days = [r[0] for r in df.select(F.to_date(ts.parse_wallclock("s"))).collect()]
     assert days == [dt.date(2021, 1, 1), dt.date(2021, 1, 2)]
+
+
+def test_hours_are_wall_clock_hours_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT timestamp_ntz'2021-03-14 02:59:59' AS t UNION ALL SELECT CAST(NULL AS timestamp_ntz)")
+        assert {r.h for r in df.select(hour_of("t").alias("h")).collect()} == {dt.datetime(2021, 3, 14, 2), None}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
