@@ -12,15 +12,18 @@ member; only sets that stay in different components are compared with each other
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.common import documents, record_groups, stage, text_bytes
 
 WORDS = 5
 SKETCH = 16  # longs of parity bits per set
+COARSE = 4  # longs of the same bits folded, which rule out most pairs at a fraction of the traffic
 LONG_SET = 1024  # shingles above which a set has a second sketch that grows with it
 _U = np.uint64
 
@@ -156,9 +159,15 @@ def _items(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "doc_id long, items binary")
 
 
-def _may_be_similar(a: str, b: str):
+def _coarse(sketches: DataFrame) -> DataFrame:
+    """Size and folded sketch of each set: places that come together add up, so they differ in no more shingles than before."""
+    folded = (reduce(Column.bitwiseXOR, [F.col(f"s{j}") for j in range(i, SKETCH, COARSE)]).alias(f"s{i}") for i in range(COARSE))
+    return sketches.select("doc_id", "n", *folded)
+
+
+def _may_be_similar(a: str, b: str, longs: int = SKETCH):
     """Sizes and parity sketches allow a similarity of 0.75; a differing parity bit is a differing shingle."""
-    differing = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH))
+    differing = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(longs))
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * differing <= n + m)
 
@@ -182,7 +191,11 @@ def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
 
     Only documents in pairs that their sketches allow are read again for their shingles.
     """
-    near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+    def beside(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        return pairs.join(known.alias("x"), F.col("a") == F.col("x.doc_id")).join(known.alias("y"), F.col("b") == F.col("y.doc_id"))
+
+    likely = stage(beside(pairs, _coarse(sketches)).where(_may_be_similar("x", "y", COARSE)).select("a", "b"), "likely")
+    near = beside(likely, sketches)
     near = stage(_wide_sketches_allow(near.where(_may_be_similar("x", "y")).select("a", "b"), sketches), "near")
     items = stage(_items(_chosen(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "items")
     both = near.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b").select("a", "b", "left", "right")
@@ -240,8 +253,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
     placed = shared.select("signature", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
-    rest = stage(placed.join(mixed, "signature").join(sketches.drop("wide"), "doc_id").distinct(), "rest")
-    close = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar("x", "y")
+    rest = stage(placed.join(mixed, "signature").join(_coarse(sketches), "doc_id").distinct(), "rest")
+    close = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar("x", "y", COARSE)
     pairs = rest.alias("x").join(rest.alias("y"), close).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     more = stage(_linked(pairs, sketches, docs), "links")
     if not more.isEmpty():

@@ -7,7 +7,7 @@ import random
 import pytest
 import tiktoken
 
-from feedlake.llm import byte_bpe, manifest, turn_repair
+from feedlake.llm import byte_bpe, manifest, near_duplicates, turn_repair
 from feedlake.llm.common import tokenizer_file
 
 
@@ -181,3 +181,28 @@ def test_long_conversation_is_repaired_the_same_in_one_stretch_and_in_many(spark
     monkeypatch.setattr(turn_repair, "STRETCH", 5000)
     assert many == turn_repair.repair_report(turns, turns).collect() and many[0].cost > 0
     assert turn_repair.repair_report(turns.limit(0), turns.limit(0)).count() == 0
+
+
+def test_similar_groups_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    texts = [None, "", " \n", "One two", "one  TWO", "one two three four five", "ONE two three four five"]
+    bases = [[str(rng.randint(0, 400)) for _ in range(rng.choice([6, 12, 40, 200, 1500]))] for _ in range(25)]
+    for words in bases:
+        for _ in range(5):
+            own = list(words)
+            for _ in range(rng.randint(0, max(1, len(own) // 30))):
+                own[rng.randrange(len(own))] = str(rng.randint(0, 400))
+            texts.append(" ".join(own))
+    texts += [" ".join(bases[3][:6] + bases[i]) for i in range(10)]  # a passage that several texts share
+    sets = []
+    for t in texts:
+        words = (t or "").lower().split()
+        sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n int")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_similar(docs).collect()}
+    assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
