@@ -36,7 +36,7 @@ _LETTERS = _byte_letters()
 class ChunkEncoder:
     """Encodes batches of texts into one flat id array and a length per text."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

@@ -82,7 +82,7 @@ def _signed_sets(docs: DataFrame, with_signatures: bool) -> DataFrame:
 
     def sign(batches):
         seen: set[int] = set()
-        for b in record_groups(batches, 8 << 20):
+        for b in record_groups(batches, 2 << 20):
             sizes, prints, rows = [], [], []
             for text in b.column("text").to_pylist():
                 items = shingles(text)
@@ -134,7 +134,7 @@ def _sketches(texts: DataFrame) -> DataFrame:
     """Size of each set and the parities of how many of its shingles fall on each of ``SKETCH`` times 64 places."""
 
     def read(batches):
-        for b in record_groups(batches, 8 << 20):
+        for b in record_groups(batches, 2 << 20):
             sets = [shingles(t) for t in b.column("text").to_pylist()]
             places = np.zeros((len(sets), SKETCH * 64), np.uint8)
             for row, items in zip(places, sets):
@@ -150,7 +150,7 @@ def _items(texts: DataFrame) -> DataFrame:
     """The shingles of each document as bytes."""
 
     def read(batches):
-        for b in record_groups(batches, 8 << 20):
+        for b in record_groups(batches, 2 << 20):
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([shingles(t).tobytes() for t in b.column("text").to_pylist()], pa.binary())], ["doc_id", "items"])
 
     return texts.mapInArrow(read, "doc_id long, items binary")
