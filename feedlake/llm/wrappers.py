@@ -3,8 +3,10 @@
 Each page is a stream of tags and text slots.  Pages of one template are aligned one after the other:
 neighbours that repeat become repeated groups, what only some pages have becomes optional, and
 texts become slots.  The result is a union-free regular expression, held as a tree.  The wrapper,
-with the amount of text in each slot over all pages, tells which slots hold the article.  A host's
-templates are told apart first, so that a rare one is not judged by where the others hold their text.
+with the amount of text in each slot over all pages, tells which slots hold the article: groups that
+repeat as records beside other text (reader comments, lists of posts) are left out, and so is text that
+fills no slot because all pages of the template say the same.  A host's templates are told apart first,
+so that a rare one is not judged by where the others hold their text.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ import json
 import re
 from collections import Counter, defaultdict
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pandas as pd
@@ -45,6 +48,10 @@ _OUTSIDE_WORDS = set(
     "related reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+_HEADINGS = set("h1 h2 h3 h4 h5 h6 header".split())
+#: Pages of a template that must agree on a text before it counts as part of the template.
+AGREEING_PAGES = 5
+
 
 class Node(NamedTuple):
     """Part of a wrapper: an element, or a text slot (label ``#``)."""
@@ -180,11 +187,65 @@ def page_template(page: Node) -> str:
     return next((name for name in ("article", "main") if has(page, name)), None) or f"({' '.join(sorted(frame(page)[0]))})"
 
 
+def _name(node: Node) -> str:
+    return node.label.split(".")[0]
+
+
+def is_listing(node: Node, records: bool) -> bool:
+    """Whether a part is a repeated group such as comments or posts, not sections with headings.
+
+    With ``records``, its elements must hold text in two or more unlike parts, such as author and
+    comment; paragraphs and list items have a single kind.
+    """
+    if not node.repeated or _name(node) not in ("div", "section", "article", *["li"] * records):
+        return False
+    while len(node.children) == 1 and node.children[0].label != "#":
+        node = node.children[0]
+    parts = {_name(c) for c in node.children if c.label == "#" or _has_text(c)} - {"ul", "ol"}
+    return bool(parts) and len(parts) > records and _HEADINGS.isdisjoint(parts)
+
+
+def _contains(node: Node, test) -> bool:
+    return any(test(c) or _contains(c, test) for c in node.children)
+
+
+def without_listings(node: Node, chars: dict[str, int], path: str = "html") -> Node:
+    """The wrapper without groups of records, and without containers of repeated groups beside a part
+    that holds more text than everything else."""
+
+    def amount(c: Node, own: str) -> int:
+        if c.label == "#":
+            return chars.get(own, 0)
+        return 0 if _outside(c.label) else sum(amount(x, f"{own}/{c.label}") for x in {x.label: x for x in c.children}.values())
+
+    def beside(c: Node) -> bool:
+        """An optional container of anything repeated, or any container of a listing; one with the title stays."""
+        repeats = _contains(c, lambda x: is_listing(x, False) or c.optional and x.repeated)
+        return repeats and not _contains(c, lambda x: _name(x) == "h1")
+
+    kept = [c for c in node.children if not is_listing(c, True)]
+    sizes = {c.label: amount(c, path) for c in kept}
+    boxes = {c.label for c in kept if _name(c) in ("div", "section")}
+    flow = sum(n for label, n in sizes.items() if label not in boxes)
+    first = max(boxes, key=lambda x: sizes[x], default=None)
+    lead = None if first is None or flow > sizes[first] else first
+    if 2 * (sizes[lead] if lead else flow) > sum(sizes.values()):
+        kept = [c for c in kept if c.label == lead or c.label not in boxes or not beside(c)]
+    return node._replace(children=tuple(c if c.label == "#" else without_listings(c, chars, f"{path}/{c.label}") for c in kept))
+
+
 def article_slots(wrapper: Node, chars: dict[str, int]) -> list[str]:
-    """Paths of the slots that hold the article.
+    """Paths of the slots that hold the article, by the amount of text in each.
 
-    That is what stands in ``article`` elements, else in ``main``, else in the smallest element that
-    still has four fifths of the text; without navigation, notices, comments and the like.
+    Listings are left out if a fifth of the text stands outside them; else they are the article.
+    """
+    slots, rest = _article_slots(wrapper, chars), _article_slots(without_listings(wrapper, chars), chars)
+    return rest if 5 * sum(chars.get(p, 0) for p in rest) >= sum(chars.get(p, 0) for p in slots) else slots
+
+
+def _article_slots(wrapper: Node, chars: dict[str, int]) -> list[str]:
+    """What stands in ``article`` elements, else in ``main``, else in the smallest element that still
+    has four fifths of the text; without navigation, notices, comments and the like.
     """
     def walk(node: Node, path: str, out: list[str], inside: bool) -> int:
         """Collect slot paths; a page header counts only inside an article."""
@@ -228,52 +289,81 @@ def _as_node(x: list) -> Node:
     return SLOT if x[0] == "#" and not x[2] and not x[3] else Node(x[0], tuple(map(_as_node, x[1])), x[2], x[3])
 
 
-def _combined(rows) -> dict[tuple[str, str], tuple[Node, Counter]]:
-    """One wrapper and text amounts per host and template from partial ones."""
-    out: dict[tuple[str, str], tuple[Node, Counter]] = {}
-    for key, wrapper, chars in rows:
-        if key in out:
-            before, total = out[key]
-            total.update(chars)
-            out[key] = merge(before, wrapper), total
-        else:
-            out[key] = wrapper, Counter(chars)
-    return out
+class Template(NamedTuple):
+    """What some pages of a template have in common."""
+
+    wrapper: Node
+    chars: dict[str, int]  #: characters per slot path, over all pages
+    shared: dict[str, dict[str, int]]  #: per slot path: digest and length of the texts that every page has there
+    pages: int = 1
+
+    def join(self, other: Template) -> Template:
+        shared = {p: both for p, own in self.shared.items() if (both := {t: n for t, n in own.items() if t in other.shared.get(p, ())})}
+        return Template(merge(self.wrapper, other.wrapper), Counter(self.chars) + Counter(other.chars), shared, self.pages + other.pages)
+
+    def to_json(self) -> str:
+        return json.dumps(self)
+
+    @staticmethod
+    def from_json(text: str) -> Template:
+        wrapper, *rest = json.loads(text)
+        return Template(_as_node(wrapper), *rest)
+
+    def fixed_texts(self, slots: list[str]) -> list[str]:
+        """Digests of texts in the article's slots that belong to the template.
+
+        Pages that agree on half of their text or more are copies of one article, which stays whole.
+        """
+        shared = [self.shared.get(p, {}) for p in slots]
+        if self.pages < AGREEING_PAGES or 2 * self.pages * sum(sum(x.values()) for x in shared) >= sum(self.chars.get(p, 0) for p in slots):
+            return []
+        return sorted({t for x in shared for t in x})
+
+
+def _digest(path: str, text: str) -> str:
+    return blake2b(f"{path}\t{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def describe_page(wrapper: Node, blocks: list[tuple[str, str]]) -> Template:
+    chars, shared = Counter(), defaultdict(dict)
+    for path, text in blocks:
+        chars[path] += len(text)
+        shared[path][_digest(path, text)] = len(text)
+    return Template(wrapper, chars, shared)
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host`` and ``template``: the ``wrapper`` (JSON) of all its pages and the paths of its article ``slots``.
+    """Per ``host`` and ``template``: the ``wrapper`` (JSON) of all its pages, the paths of its article ``slots``
+    and the digests of ``fixed`` texts in them.
 
     Each task aligns its own pages first, so a host with most pages sends one partial wrapper per batch.
     """
-    names = ["host", "template", "part", "wrapper", "chars"]
-    schema = "host string, template string, part int, wrapper string, chars string"
+    names = ["host", "template", "part", "found"]
+    schema = "host string, template string, part int, found string"
 
     def partial(batches):
         for b in record_groups(batches, 32 << 20, "html"):
-            read = defaultdict(list)
+            found: dict[tuple[str, str], Template] = {}
             for host, page in zip(b.column("host").to_pylist(), b.column("html").to_pylist()):
                 wrapper, blocks = read_page(page)
-                chars = Counter()
-                for path, text in blocks:
-                    chars[path] += len(text)
-                key = host, page_template(wrapper)
-                read[key].append((key, wrapper, chars))
-            found = [_combined(rows)[k] for k, rows in read.items()]
-            columns = [[h for h, _ in read], [t for _, t in read], [hash(tuple(sorted(c))) % 64 for _, c in found], [json.dumps(w) for w, _ in found], [json.dumps(c) for _, c in found]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.string(), pa.int32(), pa.string(), pa.string()])], names)
+                key, own = (host, page_template(wrapper)), describe_page(wrapper, blocks)
+                found[key] = found[key].join(own) if key in found else own
+            columns = [[h for h, _ in found], [t for _, t in found], [hash(tuple(sorted(x.chars.items()))) % 64 for x in found.values()], [x.to_json() for x in found.values()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string(), pa.string(), pa.int32(), pa.string()])], names)
+
+    def joined(frame: pd.DataFrame) -> Template:
+        return reduce(Template.join, map(Template.from_json, frame["found"]))
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        rows = ((k, _as_node(json.loads(w)), json.loads(c)) for k, w, c in zip(zip(frame["host"], frame["template"]), frame["wrapper"], frame["chars"]))
-        return pd.DataFrame([(*k, 0, json.dumps(w), json.dumps(c)) for k, (w, c) in _combined(rows).items()], columns=names)
+        return pd.DataFrame([(frame["host"][0], frame["template"][0], 0, joined(frame).to_json())], columns=names)
 
     def decide(frame: pd.DataFrame) -> pd.DataFrame:
-        whole = join(frame)
-        whole["slots"] = [article_slots(_as_node(json.loads(w)), json.loads(c)) for w, c in zip(whole["wrapper"], whole["chars"])]
-        return whole[["host", "template", "wrapper", "slots"]]
+        whole = joined(frame)
+        slots = article_slots(whole.wrapper, whole.chars)
+        return pd.DataFrame([(frame["host"][0], frame["template"][0], json.dumps(whole.wrapper), slots, whole.fixed_texts(slots))], columns=["host", "template", "wrapper", "slots", "fixed"])
 
     parts = pages.mapInArrow(partial, schema).groupBy("host", "template", "part").applyInPandas(join, schema)
-    return parts.groupBy("host", "template").applyInPandas(decide, "host string, template string, wrapper string, slots array<string>")
+    return parts.groupBy("host", "template").applyInPandas(decide, "host string, template string, wrapper string, slots array<string>, fixed array<string>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -284,19 +374,24 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = stage(learn_wrappers(pages).select("host", "template", "slots"), "wrappers")
+    wrappers = stage(learn_wrappers(pages).select("host", "template", "slots", "fixed"), "wrappers")
 
     def read(batches):
         for b in record_groups(batches, 32 << 20, "html"):
             found = [read_page(page) for page in b.column("html").to_pylist()]
+            strings = pa.list_(pa.string())
             own = [
                 pa.array([page_template(w) for w, _ in found], pa.string()),
-                *(pa.array([[x[i] for x in blocks] for _, blocks in found], pa.list_(pa.string())) for i in (0, 1)),
+                pa.array([[p for p, _ in blocks] for _, blocks in found], strings),
+                pa.array([[t for _, t in blocks] for _, blocks in found], strings),
+                pa.array([[_digest(*x) for x in blocks] for _, blocks in found], strings),
             ]
-            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("page_id", "url", "host")), *own], ["page_id", "url", "host", "template", "paths", "texts"])
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("page_id", "url", "host")), *own], ["page_id", "url", "host", "template", "paths", "texts", "digests"])
 
-    blocks = pages.mapInArrow(read, f"page_id {dict(pages.dtypes)['page_id']}, url string, host string, template string, paths array<string>, texts array<string>")
-    article = F.filter("texts", lambda _, i: F.array_contains("slots", F.get("paths", i)))
+    blocks = pages.mapInArrow(
+        read, f"page_id {dict(pages.dtypes)['page_id']}, url string, host string, template string, paths array<string>, texts array<string>, digests array<string>"
+    )
+    article = F.filter("texts", lambda _, i: F.array_contains("slots", F.get("paths", i)) & ~F.array_contains("fixed", F.get("digests", i)))
     return blocks.join(wrappers, ["host", "template"], "left").select("page_id", "url", F.concat_ws(" ", article).alias("text"))
 
 

@@ -192,6 +192,36 @@ def test_every_template_of_a_host_keeps_its_text(spark):
     assert got == {i + 100 * k: text for i, text in enumerate(want) for k in (0, 1)}
 
 
+@pytest.mark.parametrize("comment", ["<div class=kommentar><b>Name</b><p>{}</p></div>", "<div class=kommentar><p>{}</p></div>", "<li><p>Name<div>{}</div></li>"])
+@pytest.mark.parametrize("body", ["<div class=inhalt>{}</div>", "<article>{}", "{}"])
+def test_wrappers_tell_page_furniture_and_comments_without_known_names(comment, body):
+    """Invented pages of one site: a fixed line inside the article, and comments in varying number below it."""
+    found, pages = None, []
+    for i in range(20):
+        remarks = "".join(comment.format(prose(1000 + 10 * i + k, 30)) for k in range(2 + i % 3))
+        text = f"<h1>{prose(i, 4)}</h1><p>{prose(100 + i)}</p><p>Immer dieselbe Zeile.</p><p>{prose(200 + i)}</p>"
+        pages.append(wrappers.read_page(f"<html><body><div class=oben>Start</div>{body.format(text)}<div class=kommentare>{remarks}</div></body></html>"))
+        own = wrappers.describe_page(*pages[-1])
+        found = found.join(own) if found else own
+    slots = wrappers.article_slots(found.wrapper, found.chars)
+    fixed = found.fixed_texts(slots)
+    for i, (_, blocks) in enumerate(pages):
+        got = [t for p, t in blocks if p in slots and wrappers._digest(p, t) not in fixed]
+        assert got == [prose(i, 4), prose(100 + i), prose(200 + i)]
+
+
+def test_copies_of_an_article_and_articles_in_sections_stay_whole():
+    for make in (lambda i: f"<div><h1>T</h1><p>{prose(1)}</p><p>{prose(2)}</p></div>", lambda i: f"<div>{''.join(f'<section><h2>{prose(k)}</h2><p>{prose(i + k)}</p></section>' for k in range(3))}</div>"):
+        pages = [wrappers.read_page(make(i)) for i in range(8)]
+        found = wrappers.describe_page(*pages[0])
+        for page in pages[1:]:
+            found = found.join(wrappers.describe_page(*page))
+        slots = wrappers.article_slots(found.wrapper, found.chars)
+        assert {p for _, blocks in pages for p, _ in blocks} == set(slots)
+        if "section" not in make(0):
+            assert found.fixed_texts(slots) == []
+
+
 def test_network_probabilities_sum_to_one():
     model = language_model.RecurrentModel(np.arange(language_model.VOCABULARY + 1)[::-1].astype(float))
     every = np.arange(language_model.VOCABULARY + 1)
