@@ -1,11 +1,11 @@
 """Token ids as compact files: an adaptive context-mixing range coder over independent blocks.
 
-Each id is coded in one step.  Three predictors name the id they expect: the block's most frequent
-id, the id that last followed the previous id, and the one that last followed the previous two.
-Their recent hit rates, kept per block and confidence, become weights that are mixed with a fixed
-falling distribution over all ids; a range coder spends bits by the mixed frequencies.  Every block
-starts afresh and carries a checksum, so blocks can be decoded alone and, as here, side by side:
-numpy advances thousands of blocks by one id at a time.
+Each id is coded in one step, by a mixture of three predictions: the counts of all ids in the block so
+far, over a fixed falling distribution for new ones; the id that last followed the previous id; and the
+one that last followed the previous two.  The hit rates of the latter two, kept per block and
+confidence, are their weights.  A range coder spends bits by the mixed frequencies.  Every block starts
+afresh and carries a checksum, so blocks can be decoded alone and, as here, side by side: numpy advances
+hundreds of blocks by one id at a time.
 
 A segment (one row of the stored table) holds whole documents: a header of document ids, lengths,
 block sizes and checksums, then the coded words of its blocks.
@@ -26,96 +26,118 @@ from pyspark.sql import functions as F
 from feedlake.llm.chunk_encoder import encoder
 from feedlake.llm.common import documents, record_groups, stage, text_bytes, tokenizer_file
 
-MAGIC = b"IDS1"
-BLOCK, SLOTS = 2048, 1024
+MAGIC = b"IDS2"
+BLOCK, SLOTS, TOGETHER = 2048, 2048, 1024
 _TOP, _BOTTOM, _16 = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
-#: Weight, as a multiple of the fixed distribution's mass, for a hit rate in 256ths.
+#: A predictor's weight, as a multiple of the counts' mass, for a hit rate in 256ths.
 _ODDS = np.array([(r + 0.5) / (256.5 - r) for r in range(256)])
+#: Units that an id gains each time it occurs in its block.
+GAIN = 800
 
 
 @lru_cache(maxsize=4)
-def _fixed(vocabulary: int) -> tuple[np.ndarray, ...]:
-    """First unit and frequency of each id, the id at each unit, and the predictors' weights by hit rate."""
-    frequency = (1 + 12_000 // (np.arange(vocabulary) + 50)).astype(np.int32)
-    start = np.cumsum(frequency, dtype=np.int32) - frequency
-    return start, frequency, np.repeat(np.arange(vocabulary, dtype=np.int32), frequency), (_ODDS * frequency.sum()).astype(np.int32)
+def _fixed(vocabulary: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Units before each id while none is seen, those before each digit under given leading digits, and masks of the digits above each digit."""
+    start = np.append(0, np.cumsum(1 + 12_000 // (np.arange(vocabulary) + 50))).astype(np.int32)
+    digits = max(1, -(-int(vocabulary - 1).bit_length() // 4))
+    every = np.minimum(np.arange(16**digits), vocabulary)
+    levels = [start[every[:: 16**k]].reshape(-1, 16) for k in reversed(range(digits))]
+    return start, levels, (np.arange(17) > np.arange(16)[:, None]).astype(np.uint16)
 
 
 class _Model:
-    """What each of ``n`` blocks expects next; all arrays have one row per block."""
+    """What each of ``n`` blocks expects next; all arrays have one row per block.
+
+    An id is a few hexadecimal digits.  ``below`` holds, for each digit under the same leading digits, how
+    many of the block's ids so far have a smaller one there, so that one look-up per digit counts all
+    smaller ids.  Its last column counts all.
+    """
 
     def __init__(self, n: int, vocabulary: int):
-        self.start, self.frequency, self.unit, self.weight = _fixed(vocabulary)
-        self.total = np.int32(len(self.unit))
+        self.start, self.levels, self.above = _fixed(vocabulary)
+        self.below = [np.zeros((n * len(level), 17), np.uint16) for level in self.levels]
+        self.mass = int(self.start[-1])
         self.last, self.before = np.zeros(n, np.int32), np.zeros(n, np.int32)
-        self.seen = np.zeros(n * SLOTS, np.int32)
-        self.best, self.most = np.zeros(n, np.int32), np.zeros(n, np.int32)
         self.follow = [np.zeros(n * SLOTS, np.int32) for _ in range(2)]  # the id times 8, plus the confidence
-        self.rate = np.full(n * 24, 6 << 8, np.int32)
-        self.rows, self.rates = np.arange(n, dtype=np.int32) * SLOTS, np.arange(n, dtype=np.int32) * 24
+        self.rate = np.full(n * 16, 6 << 8, np.int32)
+        self.rows = np.arange(n, dtype=np.int32)
 
     def predict(self, n: int) -> None:
         last, before, rows = self.last[:n], self.before[:n], self.rows[:n]
-        self.at = [rows + (last * 0x9E3B >> 4 & SLOTS - 1), rows + (last * 0x9E3B + before * 0x6A2F1 >> 5 & SLOTS - 1)]
-        held = [self.follow[k][self.at[k]] for k in (0, 1)]
-        self.held = held
-        self.ids = [self.best[:n], held[0] >> 3, held[1] >> 3]
-        own = self.rates[:n]
-        self.slot = [own + np.minimum(self.most[:n] >> 3, 7), own + 8 + (held[0] & 7), own + 16 + (held[1] & 7)]
+        self.at = [rows * SLOTS + (last * 0x9E3B >> 4 & SLOTS - 1), rows * SLOTS + (last * 0x9E3B + before * 0x6A2F1 >> 5 & SLOTS - 1)]
+        self.held = [self.follow[k][self.at[k]] for k in (0, 1)]
+        self.ids = [h >> 3 for h in self.held]
+        self.slot = [rows * 16 + k * 8 + (self.held[k] & 7) for k in (0, 1)]
         self.rated = [self.rate[s] for s in self.slot]
-        self.w = [self.weight[r >> 8] for r in self.rated]
-        self.sum = self.total + self.w[0] + self.w[1] + self.w[2]
+        weight = (_ODDS * self.mass).astype(np.int32)
+        self.w = [weight[r >> 8] for r in self.rated]
+        self.sum = self.mass + self.w[0] + self.w[1]
+
+    def _places(self, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Row and digit of the ids in each array of ``below``."""
+        rows, last = self.rows[: len(ids)], len(self.levels) - 1
+        return [(rows * len(level) + (ids >> 4 * (last - k + 1)), ids >> 4 * (last - k) & 15) for k, level in enumerate(self.levels)]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First unit and size of the ids' intervals among ``sum`` units."""
-        low, size = self.start[ids], self.frequency[ids]
+        self.places = self._places(ids)
+        seen = np.zeros(len(ids), np.int32)
+        for below, (row, digit) in zip(self.below, self.places):
+            smaller = below.ravel().take(row * 17 + digit)
+            seen += smaller
+        count = (self.below[-1].ravel().take(row * 17 + digit + 1) - smaller).astype(np.int32)
+        low, size = self.start.take(ids), self.start.take(ids + 1)
+        size -= low
+        size += GAIN * count
+        low += GAIN * seen
         for p, w in zip(self.ids, self.w):
             low += w * (p < ids)
             size += w * (p == ids)
         return low, size
 
-    def find(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids whose intervals hold ``unit``, with those intervals."""
-        lows = [self.start[p] for p in self.ids]
-        sizes = [self.frequency[p] + w for p, w in zip(self.ids, self.w)]
-        for j, k in ((0, 1), (0, 2), (1, 2)):
-            less, same = self.ids[j] < self.ids[k], self.ids[j] == self.ids[k]
-            lows[k] += self.w[j] * less
-            lows[j] += self.w[k] * ~(less | same)
-            sizes[k] += self.w[j] * same
-            sizes[j] += self.w[k] * same
-        shift = np.zeros(len(unit), np.int32)
-        for low, w in zip(lows, self.w):
-            shift += w * (low <= unit)
-        ids = self.unit[np.clip(unit - shift, 0, self.total - 1)]
-        first, size = self.start[ids] + shift, self.frequency[ids]
-        for p, low, n in zip(self.ids, lows, sizes):
-            own = np.flatnonzero((low <= unit) & (unit < low + n))
-            ids[own], first[own], size[own] = p[own], low[own], n[own]
-        return ids, first, size
+    def find(self, unit: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold ``unit``."""
+        (p, q), (v, w) = self.ids, self.w
+        rows = self.rows[: len(unit)]
+        hits = []
+        for own, weight in ((np.minimum(p, q), np.where(p <= q, v, w) + w * (p == q)), (np.maximum(p, q), np.where(p > q, v, w) * (p != q))):
+            # A prediction's weight stands first in its id's interval; without it, only counts are left.
+            low = self.start.take(own)
+            for below, (row, digit) in zip(self.below, self._places(own)):
+                low += GAIN * below.ravel().take(row * 17 + digit).astype(np.int32)
+            hits.append((unit >= low) & (unit < low + weight))
+            unit = unit - weight * (unit >= low + weight)
+        unit = unit[:, None]
+        ids = np.zeros(len(rows), np.int32)
+        for below, level in zip(self.below, self.levels):
+            row = rows * len(level) + ids
+            bounds = level.take(ids, 0) + GAIN * below.take(row, 0)[:, :-1].astype(np.int32)
+            digit = 15 - (bounds <= unit)[:, ::-1].argmax(1)
+            unit = unit - GAIN * below.ravel().take(row * 17 + digit)[:, None].astype(np.int32)
+            ids = ids * 16 + digit.astype(np.int32)
+        return np.where(hits[0], np.minimum(p, q), np.where(hits[1], np.maximum(p, q), ids))
 
     def learn(self, ids: np.ndarray) -> None:
+        """Take in the ids last asked for in ``interval``."""
         n = len(ids)
-        for k in range(3):
+        for k in range(2):
             hit = self.ids[k] == ids
             self.rate[self.slot[k]] = self.rated[k] + (((hit * 65_000) - self.rated[k]) >> 4)
-            if k:
-                sure = self.held[k - 1] & 7
-                keep = hit | (sure > 1)
-                self.follow[k - 1][self.at[k - 1]] = np.where(keep, self.ids[k], ids) * 8 + np.where(hit, np.minimum(sure + 1, 7), np.where(keep, sure >> 1, 0))
-        where = self.rows[:n] + (ids & SLOTS - 1)
-        count = self.seen[where] + 1
-        self.seen[where] = count
-        more = count > self.most[:n]
-        self.best[:n], self.most[:n] = np.where(more, ids, self.best[:n]), np.where(more, count, self.most[:n])
+            sure = self.held[k] & 7
+            keep = hit | (sure > 1)
+            self.follow[k][self.at[k]] = np.where(keep, self.ids[k], ids) * 8 + np.where(hit, np.minimum(sure + 1, 7), np.where(keep, sure >> 1, 0))
+        for below, (row, digit) in zip(self.below, self.places):
+            below[row] = below.take(row, 0) + self.above.take(digit, 0)
+        self.mass += GAIN
         self.before[:n] = self.last[:n]
         self.last[:n] = ids
 
 
-def _shape(n: int) -> tuple[int, int, int]:
-    """Blocks for ``n`` ids, ids in each, and how many blocks hold one more."""
+def _blocks(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of the blocks for ``n`` ids, larger ones first, and where each begins."""
     blocks = max(1, -(-n // BLOCK))
-    return blocks, n // blocks, n % blocks
+    sizes = np.full(blocks, n // blocks) + (np.arange(blocks) < n % blocks)
+    return sizes, np.cumsum(sizes) - sizes
 
 
 def _settle(low: np.ndarray, span: np.ndarray, shift) -> None:
@@ -131,22 +153,19 @@ def _settle(low: np.ndarray, span: np.ndarray, shift) -> None:
         todo = todo[((a ^ (a + b)) < _TOP) | (b < _BOTTOM)]
 
 
-def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
-    """Code ``ids`` (each below ``vocabulary``) as a header of block sizes and checksums, then the blocks."""
-    ids = np.asarray(ids, np.int32)
-    blocks, each, more = _shape(len(ids))
-    sizes = np.full(blocks, each) + (np.arange(blocks) < more)
-    ends = np.cumsum(sizes)
-    model, starts = _Model(blocks, vocabulary), ends - sizes
+def _encode_blocks(ids: np.ndarray, sizes: np.ndarray, starts: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each block takes, and the words of all in a row."""
+    blocks = len(sizes)
+    model = _Model(blocks, vocabulary)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
-    out, used = np.zeros((each * 2 + 12, blocks), np.uint16), np.zeros(blocks, np.int64)
+    out, used = np.zeros((sizes[0] * 2 + 12, blocks), np.uint16), np.zeros(blocks, np.int64)
 
     def shift(which, a):
         out[used[which], which] = a >> np.uint64(48)
         used[which] += 1
 
-    for i in range(each + (more > 0)):
-        n = blocks if i < each else more
+    for i in range(sizes[0]):
+        n = np.count_nonzero(sizes > i)
         now = ids[starts[:n] + i]
         model.predict(n)
         first, size = model.interval(now)
@@ -158,25 +177,24 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     for _ in range(4):
         shift(np.arange(blocks), low)
         low <<= _16
+    return used, out.T[np.arange(len(out)) < used[:, None]]
+
+
+def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Code ``ids`` (each below ``vocabulary``) as a header of block sizes and checksums, then the blocks."""
+    ids = np.asarray(ids, np.int32)
+    sizes, starts = _blocks(len(ids))
+    used, words = zip(*(_encode_blocks(ids, sizes[k : k + TOGETHER], starts[k : k + TOGETHER], vocabulary) for k in range(0, len(sizes), TOGETHER)))
     raw = ids.astype("<u4")
-    sums = np.array([zlib.crc32(raw[e - s : e].tobytes()) for s, e in zip(sizes, ends)], "<u4")
-    body = out.T[np.arange(len(out)) < used[:, None]].astype("<u2")
-    return struct.pack("<QI", len(ids), vocabulary) + used.astype("<u4").tobytes() + sums.tobytes() + body.tobytes()
+    sums = np.array([zlib.crc32(raw[s : s + n].tobytes()) for s, n in zip(starts, sizes)], "<u4")
+    return struct.pack("<QI", len(ids), vocabulary) + np.concatenate(used).astype("<u4").tobytes() + sums.tobytes() + np.concatenate(words).astype("<u2").tobytes()
 
 
-def decode_ids(data: bytes) -> np.ndarray:
-    """The ids of ``encode_ids``; raises ValueError if a block does not match its checksum."""
-    count, vocabulary = struct.unpack_from("<QI", data)
-    blocks, each, more = _shape(count)
-    used = np.frombuffer(data, "<u4", blocks, 12).astype(np.int64)
-    sums = np.frombuffer(data, "<u4", blocks, 12 + 4 * blocks)
-    words = np.append(np.frombuffer(data, "<u2", -1, 12 + 8 * blocks), np.zeros(8, np.uint16)).astype(np.uint64)
-    sizes = np.full(blocks, each) + (np.arange(blocks) < more)
-    ends = np.cumsum(sizes)
-    at = np.cumsum(used) - used
-    model, starts = _Model(blocks, vocabulary), ends - sizes
+def _decode_blocks(out: np.ndarray, sizes: np.ndarray, starts: np.ndarray, words: np.ndarray, at: np.ndarray, vocabulary: int) -> None:
+    """Fill ``out`` with the ids of the blocks whose words begin at ``at``."""
+    blocks = len(sizes)
+    model = _Model(blocks, vocabulary)
     low, span, code = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0)), np.zeros(blocks, np.uint64)
-    out = np.zeros(count, "<u4")
 
     def shift(which, _):
         code[which] = code[which] << _16 | words[np.minimum(at[which], len(words) - 1)]
@@ -184,18 +202,34 @@ def decode_ids(data: bytes) -> np.ndarray:
 
     for _ in range(4):
         shift(np.arange(blocks), None)
-    for i in range(each + (more > 0)):
-        n = blocks if i < each else more
+    for i in range(sizes[0]):
+        n = np.count_nonzero(sizes > i)
         model.predict(n)
         unit = span[:n] // model.sum.astype(np.uint64)
-        now, first, size = model.find(np.minimum((code[:n] - low[:n]) // unit, model.sum - 1).astype(np.int32))
+        now = model.find(np.minimum((code[:n] - low[:n]) // unit, model.sum - 1).astype(np.int32))
+        first, size = model.interval(now)
         low[:n] += first.astype(np.uint64) * unit
         span[:n] = size.astype(np.uint64) * unit
         _settle(low[:n], span[:n], shift)
         model.learn(now)
         out[starts[:n] + i] = now
-    for b, (s, e) in enumerate(zip(starts, ends)):
-        if zlib.crc32(out[s:e].tobytes()) != sums[b]:
+
+
+def decode_ids(data: bytes) -> np.ndarray:
+    """The ids of ``encode_ids``; raises ValueError if a block does not match its checksum."""
+    count, vocabulary = struct.unpack_from("<QI", data)
+    sizes, starts = _blocks(count)
+    blocks = len(sizes)
+    used = np.frombuffer(data, "<u4", blocks, 12).astype(np.int64)
+    sums = np.frombuffer(data, "<u4", blocks, 12 + 4 * blocks)
+    words = np.append(np.frombuffer(data, "<u2", -1, 12 + 8 * blocks), np.zeros(8, np.uint16)).astype(np.uint64)
+    at = np.cumsum(used) - used
+    out = np.zeros(count, "<u4")
+    for k in range(0, blocks, TOGETHER):
+        own = slice(k, k + TOGETHER)
+        _decode_blocks(out, sizes[own], starts[own], words, at[own], vocabulary)
+    for b, (s, n) in enumerate(zip(starts, sizes)):
+        if zlib.crc32(out[s : s + n].tobytes()) != sums[b]:
             raise ValueError(f"block {b} does not match its checksum")
     return out
 

@@ -192,6 +192,21 @@ def test_every_template_of_a_host_keeps_its_text(spark):
     assert got == {i + 100 * k: text for i, text in enumerate(want) for k in (0, 1)}
 
 
+@pytest.mark.parametrize("vocabulary", [1, 2, 17, 4097, 50_257])
+@pytest.mark.parametrize("n", [0, 1, 2049, 9000])
+def test_coded_ids_come_back_whatever_the_vocabulary(vocabulary, n):
+    rng = np.random.default_rng(n)
+    ids = np.minimum(rng.geometric(0.01, n) - 1, vocabulary - 1)
+    ids[n // 2 :] = np.resize([vocabulary - 1, 0, vocabulary // 2], n - n // 2)
+    assert (token_codec.decode_ids(token_codec.encode_ids(ids, vocabulary)) == ids).all()
+
+
+def test_frequent_ids_take_few_bits():
+    """Ids drawn alone have no order to learn from, so only their counts can shorten them."""
+    ids = np.random.default_rng(1).choice(np.arange(20_000, 50_000, 1000), 40_000)
+    assert 8 * len(token_codec.encode_ids(ids, 50_257)) / len(ids) < np.log2(30) + 1
+
+
 @pytest.mark.parametrize("comment", ["<div class=kommentar><b>Name</b><p>{}</p></div>", "<div class=kommentar><p>{}</p></div>", "<li><p>Name<div>{}</div></li>"])
 @pytest.mark.parametrize("body", ["<div class=inhalt>{}</div>", "<article>{}", "{}"])
 def test_wrappers_tell_page_furniture_and_comments_without_known_names(comment, body):
