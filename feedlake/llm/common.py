@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import feedlake
@@ -84,3 +84,8 @@ def record_groups(batches: Iterator[pa.RecordBatch], max_bytes: int, size_of: st
             total += n or 0
         if start < b.num_rows:
             yield b.slice(start)
+
+
+def row_key() -> Column:
+    """The integer ``doc_id``; a row without one goes by its text, so that it is judged like any other."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("text"), "text"))

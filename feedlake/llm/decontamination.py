@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, table, text_bytes
+from feedlake.llm.common import documents, row_key, table, text_bytes
 
 #: Words are runs of digits, letters and all characters beyond ASCII; A-Z count as a-z.
 _FOLD = bytes(c if chr(c).isdigit() or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -179,8 +179,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_bytes
 
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share: float = 0.5) -> DataFrame:
     """``docs`` without benchmark passages: covered spans are cut out, and documents of which more than
-    ``max_share`` of the words are covered are dropped.  Texts without a hit stay as they are."""
-    found = find_passages(docs, items, window).where("n_hit > 0")
+    ``max_share`` of the words are covered are dropped.  Texts without a hit stay as they are.
+    Rows without a ``doc_id`` are searched too."""
+    found = find_passages(docs.withColumn("doc_id", row_key()), items, window).where("n_hit > 0")
     hits = found.select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"), (F.col("n_hit") > max_share * F.col("n_words")).alias("_drop")).dropDuplicates(["_doc"])
 
     @F.udf("string")
@@ -193,7 +194,7 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
             at = s["end"]
         return b"".join([*out, raw[at:]]).decode("utf-8", "surrogatepass")
 
-    joined = docs.join(hits, F.col("doc_id") == F.col("_doc"), "left").where("_drop is null or not _drop")
+    joined = docs.join(hits, row_key() == F.col("_doc"), "left").where("_drop is null or not _drop")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without("text", "_spans"))
     return joined.withColumn("text", text).select(docs.columns)
 

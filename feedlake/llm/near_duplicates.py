@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, record_groups, stage, text_bytes
+from feedlake.llm.common import documents, record_groups, row_key, stage, text_bytes
 
 WORDS = 5
 SKETCH = 16  # longs of parity bits per set
@@ -250,9 +250,12 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar ones: the one with the smallest id."""
-    away = group_similar(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_away")).distinct()
-    return docs.join(away, F.col("doc_id").cast("long") == F.col("_away"), "left_anti")
+    """``docs`` with one document of each group of similar ones: the one with the smallest id.
+
+    A row without a ``doc_id`` goes by a hash of its text.  Rows with one id and text stay or go together.
+    """
+    away = group_similar(docs.withColumn("doc_id", row_key())).where("component_id <> doc_id").select(F.col("doc_id").alias("_away")).distinct()
+    return docs.join(away, row_key() == F.col("_away"), "left_anti")
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import documents, stage, text_bytes
+from feedlake.llm.common import documents, row_key, stage, text_bytes
 
 _BLANKS = b" \t\n\v\f\r"
 _NOT_IN_WORDS = _BLANKS + bytes(range(0x80, 0xC0))  # and continuation bytes, so that code points are counted
@@ -163,9 +163,9 @@ def judge_documents(docs: DataFrame, limit: float = 20.5) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that the rules reject."""
-    bad = judge_documents(docs).where("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(bad, F.col("doc_id").cast("long") == F.col("_rejected"), "left_anti")
+    """``docs`` without those that the rules reject; rows without a ``doc_id`` are judged too."""
+    bad = judge_documents(docs.withColumn("doc_id", row_key())).where("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(bad, row_key() == F.col("_rejected"), "left_anti")
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -281,3 +281,16 @@ def test_held_out_texts_move_no_other_score(spark):
         found = language_model.score_documents(docs, docs.doc_id != 3).collect()
         scores.append({r.doc_id: (r.base_score, r.score) for r in found if r.doc_id != 3})
     assert all(scores[0][i] == pytest.approx(scores[1][i]) for i in scores[0])
+
+
+def test_filtering_stages_judge_rows_without_an_id(spark):
+    passage = prose(50, 12)
+    texts = [prose(51), prose(52) + " " + passage, "too short", None, prose(53)]
+    docs = spark.createDataFrame([*((None, t, "en", "web") for t in texts), (42, prose(54), "en", "web"), (7, prose(53) + " end", "en", "web")], "doc_id long, text string, lang string, source string")
+    items = spark.createDataFrame([("i", passage)], "item_id string, text string")
+    cut = {r.text for r in decontamination.cut_passages(docs, items).collect()}
+    assert {t for t in texts if t is None or passage not in t} < cut and not any(t and passage in t for t in cut)
+    good = {(r.doc_id, r.text) for r in outliers.keep_good_documents(docs).collect()}
+    assert (42, prose(54)) in good and not {t for _, t in good} & {"too short", None}
+    apart = [r.text for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(apart) == 6 and len({prose(53), prose(53) + " end"} & set(apart)) == 1
