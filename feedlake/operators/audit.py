@@ -32,7 +32,9 @@ def stored_rows(spark: SparkSession, files: DataFrame, landing_root: str, feed:
     listed = with_headers(spark, files, landing_root).withColumn("path", path).collect()
     headers = [(r["file_id"], r["header"]) for r in listed]
     width = max((len(header_columns(h)) for _, h in headers if h), default=1)
-    columns = spark.createDataFrame([(i, h, header_columns(h or "")) for i, h in headers], "file_id long, _header string, _columns array<string>")
+    places = [(i, h, [names.index(c) if c in names else None for c in feed.column_names]) for i, h in headers for names in [header_columns(h or "")]]
+    # One short row per file, so it goes to the lines and not the lines to it.
+    columns = F.broadcast(spark.createDataFrame(places, "file_id long, _header string, _places array<int>"))
 
     lines = spark.read.text([r["path"] for r in listed]) if listed else spark.createDataFrame([], "value string")
     lines = lines.select("value", (path_file_id(F.col("_metadata.file_path")) if listed else F.lit(None).cast("long")).alias("file_id"))
@@ -40,14 +42,15 @@ def stored_rows(spark: SparkSession, files: DataFrame, landing_root: str, feed:
     options = {k: v for k, v in CSV_READ_OPTIONS.items() if k == "escape"}
     parsed = F.from_csv("value", layout.simpleString()[len("struct<"):-1].replace(":", " "), options)
     rows = lines.join(columns, "file_id").where((F.col("value") != F.col("_header")) & (F.trim("value") != "")).withColumn("_line", parsed)
-    fields = F.array(*(F.col(f"_line.f{i}") for i in range(width)))
+    rows = rows.withColumn("_fields", F.array(*(F.col(f"_line.f{i}") for i in range(width))))
+    # Texts are a step of their own: number() uses each several times.
+    texts = rows.select("file_id", *(F.get("_fields", F.col("_places")[i]).alias(c) for i, c in enumerate(feed.column_names)))
 
     def column(name: str) -> Column:
-        text, kind = F.get(fields, F.array_position("_columns", name).cast("int") - 1), feed.raw_type_of(name)
+        text, kind = F.col(name), feed.raw_type_of(name)
         return (text if isinstance(kind, T.StringType) else number(text, kind)).alias(name)
 
-    rows = rows.select("file_id", *(column(c) for c in feed.column_names))
-    return rows.join(files.drop("header"), "file_id")
+    return texts.select("file_id", *(column(c) for c in feed.column_names)).join(F.broadcast(files.drop("header")), "file_id")
 
 
 def fingerprint(feed: Feed) -> Column:

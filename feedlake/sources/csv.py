@@ -126,7 +126,8 @@ def read_deliveries(
         parts = [spark.createDataFrame([], empty)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     extra = [c for c in deliveries.columns if c not in ("header",)]
-    return rows.join(deliveries.select(*extra), "file_id", "inner")
+    # The deliveries were collected above, so they are small enough to go to the rows; joined by a shuffle, all rows would travel.
+    return rows.join(F.broadcast(deliveries.select(*extra)), "file_id", "inner")
 
 
 def csv_sample(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
