@@ -124,13 +124,18 @@ WHERE r.ref_position IS NULL OR r.ref_position != c.position
 def duplicate_lines(records: DataFrame, line_columns: list[str]) -> DataFrame:
     """Per delivery: lines, distinct lines (nulls equal) and repeats.
 
-    Lines are first grouped on the whole line (with map-side combining, so a
-    file of repeats shuffles one partial count per task), then per file.
+    Lines are told apart by two 64-bit hashes of all their values, so that counting them takes the same
+    little memory for each, however wide they are; that two of a file's lines share both by chance is out
+    of the question.  They are first grouped by line (with map-side combining, so a file of repeats
+    shuffles one partial count per task), then per file.
     """
-    per_line = records.groupBy("file_id", "file_name", *line_columns).agg(_count().alias("n"))
-    return per_line.groupBy("file_id", "file_name").agg(
-        F.sum("n").cast("bigint").alias("rows"), _count().alias("distinct_rows")
-    ).withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+    # A null leaves a hash as it is, so where the nulls are is hashed as well.
+    line = [*(F.col(c) for c in line_columns), *(F.col(c).isNull() for c in line_columns)]
+    hashes = [F.xxhash64(F.lit(i), *line).alias(f"_line{i}") for i in range(2)]
+    per_line = records.groupBy("file_id", *hashes).agg(_count().alias("n"))
+    per_file = per_line.groupBy("file_id").agg(F.sum("n").cast("bigint").alias("rows"), _count().alias("distinct_rows"))
+    names = records.select("file_id", "file_name").distinct()
+    return names.join(per_file, "file_id").withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
 
 
 def duplicate_line_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
