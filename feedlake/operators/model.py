@@ -38,22 +38,31 @@ def usable_trips(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, count: int, most: int = 500_000) -> DataFrame:
+    """``rows`` in partitions of about ``most`` rows, if those they come in are larger; ``count`` is their number.
+
+    Training keeps every row in memory and reads a partition whole in each of its passes.
+    """
+    return rows.repartition(-(-count // most)) if count > most * rows.rdd.getNumPartitions() else rows
+
+
 def duration_model_report(usable: DataFrame, train_end: str = "2021-01-01 00:00:00", test_end: str = "2022-01-01 00:00:00", seed: int = 7) -> DataFrame:
     """Fit on pickups before ``train_end`` and report MAE on ``[train_end, test_end)`` against the median baseline."""
     t0, t1 = F.lit(train_end).cast("timestamp_ntz"), F.lit(test_end).cast("timestamp_ntz")
     train = usable.where((F.col("pickup") >= F.lit("2019-01-01 00:00:00").cast("timestamp_ntz")) & (F.col("pickup") < t0))
     test = usable.where((F.col("pickup") >= t0) & (F.col("pickup") < t1))
+    train_rows = train.count()
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="minutes", lossType="absolute", maxIter=20, maxDepth=4, stepSize=0.1, maxBins=64, seed=seed),
-    ]).fit(train)
+    ]).fit(spread(train, train_rows))
     median = train.agg(F.percentile("minutes", 0.5).alias("m")).first()["m"]
     scored = model.transform(test)
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("prediction") - F.col("minutes"))).alias("mae"),
         F.avg(F.abs(F.lit(median) - F.col("minutes"))).alias("baseline_mae"),
-    ).select(F.lit(train.count()).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"), "mae", "baseline_mae")
+    ).select(F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"), "mae", "baseline_mae")
 
 
 def trip_duration_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
