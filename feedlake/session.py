@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder.
+"""Session helpers: the shared working folder and settings for single writes.
 
 Jobs that cut lineage or stage tables write under the shared folder the cluster
 names in ``spark.checkpoint.dir``.  When a session has none (a local run or a
@@ -11,6 +11,7 @@ import logging
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,18 @@ def share_package(spark: SparkSession) -> None:
         env["PYTHONPATH"] = os.pathsep.join(filter(None, [env.get("PYTHONPATH"), root]))
 
 
+@contextmanager
+def open_files(spark: SparkSession, n: int = 64):
+    """Let write tasks keep ``n`` partitions' files open at once, so that they needn't sort their rows first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
