@@ -5,9 +5,9 @@ The lake keeps one directory tree per feed, partitioned by ``period``
 periods it writes (dynamic partition overwrite), so reloading one month never
 touches another, and a rerun replaces rather than appends.
 
-The write needs no shuffle: every scan task writes the rows it read into the
-period directory of its file, so a large month is written by many tasks in
-parallel.
+The write needs no shuffle and no sort: every scan task writes the rows it read
+into the period directory of its file, so a large month is written by many tasks
+in parallel.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from feedlake.feeds import Feed
 from feedlake.operators.conform import conform
+from feedlake.session import open_files
 from feedlake.sources.csv import read_deliveries
 from feedlake.sources.landing import current_deliveries
 
@@ -53,13 +54,14 @@ def load_current(
 
 def publish(rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write rows (which carry ``period``) replacing only the periods present in them."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy("period")
-        .parquet(path)
-    )
+    with open_files(rows.sparkSession):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy("period")
+            .parquet(path)
+        )
 
 
 def clear_replaced(spark: SparkSession, files: DataFrame, lake_root: str, feed: Feed) -> None:
