@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedlake.feeds import Feed
 from feedlake.plans.lake import feed_path, ingest_feed_to_lake
+from feedlake.session import open_files
 
 DAY_SUFFIX = "__by_day"
 
@@ -120,15 +121,16 @@ def rebuild_partitioned(
     columns = source.columns
     version = _version_name(name)
     old = current_version(spark, name)
-    (
-        source.withColumn(day_column, F.to_date(F.col(time_column)))
-        .hint("rebalance", day_column)
-        .write.format("parquet")
-        .option("path", f"{location.rstrip('/')}/{version.split('.')[-1]}")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(day_column)
-        .saveAsTable(version)
-    )
+    with open_files(spark):
+        (
+            source.withColumn(day_column, F.to_date(F.col(time_column)))
+            .hint("rebalance", day_column)
+            .write.format("parquet")
+            .option("path", f"{location.rstrip('/')}/{version.split('.')[-1]}")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(day_column)
+            .saveAsTable(version)
+        )
     swap_views(spark, name, version, columns, day_column)
     if old and old != version:
         # External table: only the catalog entry goes; the files stay for readers still scanning them.

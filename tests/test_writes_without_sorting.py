@@ -1,9 +1,12 @@
 """Partitioned writes keep several files open, so that tasks needn't sort (and spill) their rows first."""
 
+import uuid
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedlake.plans.lake import publish
+from feedlake.plans.warehouse import ensure_database, rebuild_partitioned
 
 KEY = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -30,3 +33,13 @@ def test_months_are_published_without_a_sort(spark, tmp_path, open_during):
     publish(spark.createDataFrame(rows, "n long, period string").coalesce(1), f"{tmp_path}/lake")
     assert seen and min(seen) >= 12 and spark.conf.get(KEY) == before
     assert sorted(map(tuple, spark.read.schema("n long, period string").parquet(f"{tmp_path}/lake").collect())) == rows
+
+
+def test_days_are_rebuilt_without_a_sort(spark, tmp_path, open_during):
+    seen, before, name = open_during("saveAsTable"), spark.conf.get(KEY), f"rebuild_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, name, f"{tmp_path}/{name}")
+    # more days than files may be open at once, and a row without a day
+    source = spark.sql("SELECT id, timestamp_ntz '2021-01-01 10:00:00' + make_dt_interval(int(id)) AS t FROM range(200) UNION ALL SELECT 200, NULL")
+    rebuild_partitioned(spark, source, f"{name}.trips", "t", f"{tmp_path}/{name}")
+    assert seen and min(seen) > 1 and spark.conf.get(KEY) == before
+    assert sorted(map(tuple, spark.table(f"{name}.trips").collect())) == sorted(map(tuple, source.collect()))
