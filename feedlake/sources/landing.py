@@ -83,7 +83,7 @@ def delivery_path(landing_root: str, file_id: Column, file_name: Column) -> Colu
 
 def path_file_id(path: Column) -> Column:
     """Delivery id from a path in the landing layout (``.../<file_id>/<file_name>``)."""
-    return F.regexp_extract(path, r"/(\d+)/[^/]+$", 1).cast("bigint")
+    return F.substring_index(F.substring_index(path, "/", -2), "/", 1).cast("bigint")
 
 
 def path_file_name(path: Column) -> Column:
