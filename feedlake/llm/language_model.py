@@ -65,12 +65,13 @@ class RecurrentModel:
         self.w["word"][:, -1] = start[:-1].reshape(CLASSES, PER_CLASS) - start[:-1].reshape(CLASSES, PER_CLASS).max(1, keepdims=True)
         self.w = {k: v.astype(np.float32) for k, v in self.w.items()}
 
-    def step(self, state: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, tuple]:
-        given, own = self.w["input"][ids], state @ self.w["state"]
+    def step(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The next state after words whose input weights are ``given``, and what learning needs of the step."""
+        own = state @ self.w["state"]
         gates = _sigmoid(given[:, : 2 * SIZE] + own[:, : 2 * SIZE])
         keep, reset = gates[:, :SIZE], gates[:, SIZE:]
         new = np.tanh(given[:, 2 * SIZE :] + reset * own[:, 2 * SIZE :])
-        return new + keep * (state - new), (state, ids, own, keep, reset, new)
+        return new + keep * (state - new), (state, own, keep, reset, new)
 
     def output(self, states: np.ndarray, ids: np.ndarray, learn: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each id after its state; with ``learn``, also adds up gradients."""
@@ -81,16 +82,21 @@ class RecurrentModel:
         if learn is not None:
             learn["class"] += one.T @ off
             back = off @ self.w["class"].T
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.uint8), kind="stable")
         bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
-            at = order[bounds[c] : bounds[c + 1]]
-            own = one[at]
-            inner, off = _choose(own @ self.w["word"][c], ids[at] % PER_CLASS, learn is not None)
-            total[at] += inner
-            if learn is not None:
-                learn["word"][c] += own.T @ off
-                back[at] += off @ self.w["word"][c].T
+        order = order[: bounds[-1]]
+        # Each class has its own weights; all else is done for all classes at once.
+        own, inner = one[order], np.empty((len(order), PER_CLASS), np.float32)
+        parts = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds))]
+        for c, at in parts:
+            np.matmul(own[at], self.w["word"][c], out=inner[at])
+        log, off = _choose(inner, ids[order] % PER_CLASS, learn is not None)
+        total[order] += log
+        if learn is not None:
+            for c, at in parts:
+                learn["word"][c] += own[at].T @ off[at]
+                np.matmul(off[at], self.w["word"][c].T, out=own[at])
+            back[order] += own
         return total, None if back is None else back[:, :-1]
 
     def score(self, ids: np.ndarray, sizes: np.ndarray, window: int = 24) -> np.ndarray:
@@ -106,7 +112,7 @@ class RecurrentModel:
             for t in range(at, min(at + steps, longest)):
                 n = int(np.searchsorted(-sizes, -t, "left"))
                 state, before = state[:n], before[:n]
-                state, _ = self.step(state, before)
+                state, _ = self.step(state, self.w["input"][before])
                 before = ids[starts[:n] + t]
                 states.append(state)
                 texts.append(np.arange(n))
@@ -129,9 +135,10 @@ class RecurrentModel:
         for at in range(0, steps, window):
             end = min(at + window, steps)
             states, kept = [], []
-            for t in range(at, end):
-                state = state * (table[t] != 0)[:, None]  # the end of a text clears the state
-                state, own = self.step(state, table[t])
+            given, inside = self.w["input"][table[at:end]], (table[at:end] != 0)[:, :, None].astype(np.float32)
+            for t in range(end - at):
+                state = state * inside[t]  # the end of a text clears the state
+                state, own = self.step(state, given[t])
                 states.append(state)
                 kept.append(own)
             grad = {k: np.zeros_like(v) for k, v in self.w.items() if k != "input"}
@@ -139,15 +146,18 @@ class RecurrentModel:
             back, later = np.zeros(((end - at) * lanes, SIZE), np.float32), np.zeros((lanes, SIZE), np.float32)
             _, back[filled] = self.output(np.concatenate(states)[filled], wanted[at:end].ravel()[filled], grad)
             back, to_input = back.reshape(-1, lanes, SIZE), np.empty((end - at, lanes, 3 * SIZE), np.float32)
+            to_state = np.empty((lanes, 3 * SIZE), np.float32)
             for t in range(end - at - 1, -1, -1):
-                before, word, own, keep, reset, new = kept[t]
-                d = back[t] + later
-                inner = d * (1 - keep) * (1 - new**2)
-                gate = np.hstack([d * (before - new) * keep * (1 - keep), inner * own[:, 2 * SIZE :] * reset * (1 - reset)])
-                to_state = np.hstack([gate, inner * reset])
-                to_input[t, :, : 2 * SIZE], to_input[t, :, 2 * SIZE :] = gate, inner
+                before, own, keep, reset, new = kept[t]
+                d, drop = back[t] + later, 1 - keep
+                inner = d * drop * (1 - new**2)
+                to_state[:, :SIZE] = d * (before - new) * keep * drop
+                to_state[:, SIZE : 2 * SIZE] = inner * own[:, 2 * SIZE :] * reset * (1 - reset)
+                to_state[:, 2 * SIZE :] = inner
+                to_input[t] = to_state
+                to_state[:, 2 * SIZE :] *= reset
                 grad["state"] += before.T @ to_state
-                later = (d * keep + to_state @ self.w["state"].T) * (word != 0)[:, None]
+                later = (d * keep + to_state @ self.w["state"].T) * inside[t]
             for k, g in grad.items():
                 g /= lanes
                 sums[k] += g * g
@@ -196,7 +206,7 @@ def count_words(docs: DataFrame, words: list[bytes]) -> DataFrame:
     def count(batches):
         place, total = known.value, np.zeros(len(known.value), np.int64)
         for b in record_groups(batches, 8 << 20):
-            rows = []
+            rows, trained = [], [np.zeros(0, np.int64)]
             for doc, train, text in zip(*(b.column(c).to_pylist() for c in ("doc_id", "train", "text"))):
                 own = text.lower().split()
                 at = np.fromiter(map(place.get, own, repeat(-1)), np.int64, len(own))
@@ -204,8 +214,9 @@ def count_words(docs: DataFrame, words: list[bytes]) -> DataFrame:
                 hashes, n = np.unique(np.fromiter(map(hash, other), np.int64, len(other)), return_counts=True)
                 rows.append((hashes, np.full(len(n), _key(doc, text)), n, n * train))
                 if train:
-                    total += np.bincount(at[at >= 0], minlength=len(total))
-                    total[0] += 1
+                    trained.append(at[at >= 0])
+            total += np.bincount(np.concatenate(trained), minlength=len(total))
+            total[0] += len(trained) - 1  # one end per text
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
         at = np.flatnonzero(total)
         frequent = list(place)

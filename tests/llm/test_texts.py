@@ -244,6 +244,14 @@ def test_network_probabilities_sum_to_one():
     assert abs(np.exp(model.output(state, every)[0].astype(float)).sum() - 1) < 1e-3
 
 
+def test_words_of_all_classes_are_weighed_at_once(monkeypatch):
+    rows, choose = [], language_model._choose
+    monkeypatch.setattr(language_model, "_choose", lambda x, *rest: rows.append(len(x)) or choose(x, *rest))
+    model, every = language_model.RecurrentModel(np.ones(language_model.VOCABULARY + 1)), np.arange(language_model.VOCABULARY + 1)
+    model.output(np.zeros((len(every), language_model.SIZE), np.float32), every)
+    assert rows == [len(every), language_model.VOCABULARY]
+
+
 def test_network_learns_from_every_training_document(spark):
     words = [language_model.END, *(f"w{i}".encode() for i in range(100))]
     docs = spark.createDataFrame([(i, f"w{i} " * 200, True) for i in range(100)], "doc_id long, text string, train boolean")
