@@ -7,11 +7,13 @@ be damaged plus one, and similar sets are sure to share a signature.  Signatures
 the shingles themselves decide.
 
 Copies are set aside by fingerprint.  In a group with one signature, all are first compared with one
-member; only sets that stay in different components are compared with each other.
+member; of the others, only sets that stay in different components are compared with each other.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,7 +53,8 @@ def signatures(items: np.ndarray) -> np.ndarray:
     """Signatures of a set at a Jaccard similarity of 0.75: sets that similar share at least one.
 
     Sets of a and b shingles that similar differ in at most (a + b) / 7.  Size bands end at powers of
-    two; a set also signs for the next band if a similar set may lie there.
+    two; a set also signs for the next band if a similar set may lie there.  Signatures have 48 bits, since
+    they make up most of what is shuffled and a chance match only proposes a pair.
     """
     n = len(items)
     if not n:
@@ -71,7 +74,7 @@ def signatures(items: np.ndarray) -> np.ndarray:
             key = (_U(255) - np.minimum(filled, 255).astype(_U) << _U(56)) | (sign >> _U(8))
             sign = sign[np.argpartition(key, damage)[: damage + 1]]
         out.append(sign)
-    return np.concatenate(out)
+    return np.concatenate(out) >> _U(16)
 
 
 def _signed_sets(docs: DataFrame, with_signatures: bool) -> DataFrame:
@@ -146,16 +149,6 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "doc_id long, n long, wide binary, " + ", ".join(f"s{i} long" for i in range(SKETCH)))
 
 
-def _items(texts: DataFrame) -> DataFrame:
-    """The shingles of each document as bytes."""
-
-    def read(batches):
-        for b in record_groups(batches, 2 << 20):
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array([shingles(t).tobytes() for t in b.column("text").to_pylist()], pa.binary())], ["doc_id", "items"])
-
-    return texts.mapInArrow(read, "doc_id long, items binary")
-
-
 def _may_be_similar(a: str, b: str):
     """Sizes and parity sketches allow a similarity of 0.75; a differing parity bit is a differing shingle."""
     differing = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH))
@@ -180,18 +173,19 @@ def _wide_sketches_allow(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets are similar: 100 times the common ones >= 75 times all.
 
-    Only documents in pairs that their sketches allow are read again for their shingles.
+    Only documents in pairs that their sketches allow are read again.  Their texts travel, as these are smaller than their shingles.
     """
     near = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
     near = stage(_wide_sketches_allow(near.where(_may_be_similar("x", "y")).select("a", "b"), sketches), "near")
-    items = stage(_items(_chosen(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())), "items")
-    both = near.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b").select("a", "b", "left", "right")
+    texts = stage(_chosen(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "texts")
+    both = near.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def compare(batches):
+        items = lru_cache(16)(shingles)
         for b in batches:
             keep = []
             for left, right in zip(b.column("left"), b.column("right")):
-                x, y = (np.frombuffer(v.as_buffer(), _U) for v in (left, right))
+                x, y = items(left.as_py()), items(right.as_py())
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= 75 * (len(x) + len(y) - common))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -228,8 +222,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """
     signed = stage(_signed_sets(docs, False).drop("signatures"), "signed")
     bucket = Window.partitionBy("signature")
-    shared = _signed_sets(docs, True).select("doc_id", F.explode("signatures").alias("signature")).select("signature", "doc_id", F.min("doc_id").over(bucket).alias("first"), F.max("doc_id").over(bucket).alias("last"))
-    shared = stage(shared.where("first <> last").select("signature", "doc_id", "first"), "shared")
+    shared = _signed_sets(docs, True).select("doc_id", F.explode("signatures").alias("signature")).select("signature", "doc_id", F.min("doc_id").over(bucket).alias("first"), F.max("doc_id").over(bucket).alias("last"), F.count("doc_id").over(bucket).alias("size"))
+    shared = stage(shared.where("first <> last").select("signature", "doc_id", "first", "size"), "shared")
     sketches = stage(_sketches(_chosen(docs, shared.select("doc_id").distinct())), "sketches")
 
     real = signed.where("n_shingles > 0")
@@ -238,7 +232,9 @@ def group_similar(docs: DataFrame) -> DataFrame:
     links = copies.union(stage(_linked(shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, docs), "links"))
     groups = stage(components(links), "groups")
 
-    placed = shared.select("signature", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    # The first of each group has been compared with all others, so a group of two needs nothing more.
+    others = shared.where("size > 2 and doc_id <> first").select("signature", "doc_id")
+    placed = others.join(groups, F.col("doc_id") == F.col("node"), "left").select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("signature")
     rest = stage(placed.join(mixed, "signature").join(sketches.drop("wide"), "doc_id").distinct(), "rest")
     close = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component")) & _may_be_similar("x", "y")

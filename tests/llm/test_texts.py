@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.llm import chat, decontamination, language_model, line_quality, near_duplicates, outliers, packing, personal_data, token_codec, wrappers
 from feedlake.llm.chunk_encoder import ChunkEncoder
@@ -95,6 +96,16 @@ def test_similar_sets_always_share_a_signature():
             assert np.intersect1d(near_duplicates.signatures(a), near_duplicates.signatures(b)).size
 
 
+def test_a_pair_with_common_signatures_is_compared_once(spark, monkeypatch):
+    words = prose(11, 200).split()
+    texts = [" ".join(f"{w}{k}" if i % 20 == 9 else w for i, w in enumerate(words)) for k in range(2)]
+    compared, linked = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_may_be_similar", lambda a, b: F.lit(True))
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *rest: compared.append(list(map(tuple, pairs.collect()))) or linked(pairs, *rest))
+    rows = near_duplicates.group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert compared == [[(0, 1)], []] and sorted(r.component_id for r in rows) == [0, 1]
+
+
 def test_wide_sketches_never_claim_more_differences_than_there_are():
     rng = np.random.default_rng(5)
     a = np.unique(rng.integers(0, 2**63, 5000).astype(np.uint64))
