@@ -21,6 +21,8 @@ _BLANK_THEN_SPACE = re.compile(f" [{_SPACE}]")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: A Latin word and the marks after it: two pieces for byte-level pre-tokenizers, whatever stands around.
 _PLAIN = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017e]+)([.,]*)")
+#: Byte-level tokens of such words' bytes that would join two words, or a word and its marks.
+_JOINING = re.compile("[{0}.,\u0120]*([{0}.,]\u0120|[{0}][.,]|[.,][{0}])[{0}.,\u0120]*".format("A-Za-z\xa1-\xbf\xc3-\xc5\u0122-\u0143"))
 
 
 def _byte_letters() -> dict[int, str]:
@@ -50,6 +52,12 @@ class ChunkEncoder:
         probes = ["abide", "Straße", "ÉCLAIR", "one,", "Two.,", "ž."]
         self.plain = True
         self.plain = all(self._word(p) == self._ids(self.lead + p) for p in probes)
+        self.joinable = self.plain and self.lead == " " and not self.lower and not getattr(self.model, "ignore_merges", False)
+        if self.joinable:
+            tokens = self.tokenizer.get_vocab()
+            self.joinable = not any(map(_JOINING.fullmatch, tokens))
+            self.leads = np.zeros(max(tokens.values()) + 1, bool)
+            self.leads[[i for t, i in tokens.items() if t.startswith("\u0120")]] = True
         self._clear()
 
     def _ids(self, text: str) -> list[int]:
@@ -86,27 +94,39 @@ class ChunkEncoder:
         first, *rest = text.split(" ")
         return [first.encode("utf-8", "surrogatepass"), *rest] if first else rest
 
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids in a row and lengths of plain Latin words; no token reaches over a blank, so hundreds go to the merges at once."""
+        parts = (" " + " ".join(words[k : k + 500]) for k in range(0, len(words), 500))
+        ids = np.array([t.id for p in parts for t in self.model.tokenize(p.encode().decode("latin-1").translate(_LETTERS))], np.int32)
+        return ids, np.diff(np.append(np.flatnonzero(self.leads[ids]), len(ids)))
+
     def _learn(self, pieces: list[str | bytes]) -> None:
         for at in range(0, len(pieces), 20_000):
             part = pieces[at : at + 20_000]
+            if self.joinable and (words := [p for p in part if isinstance(p, str) and _PLAIN.fullmatch(p)]):
+                self._store(words, *self._words(words))
+                part = [p for p in part if p not in self.index]
             ids = [self._word(p) for p in part]
             rest = [i for i, x in enumerate(ids) if x is None]
             texts = [part[i].decode("utf-8", "surrogatepass") if isinstance(part[i], bytes) else self.lead + part[i] for i in rest]
             for i, e in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 ids[i] = e.ids
-            n = len(self.index)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            total = int(lengths.sum())
-            if n + len(ids) > len(self.starts):
-                more = max(len(self.starts), len(ids))
-                self.starts, self.counts = (np.concatenate([a, np.zeros(more, np.int64)]) for a in (self.starts, self.counts))
-            if self.used + total > len(self.flat):
-                self.flat = np.concatenate([self.flat, np.zeros(max(len(self.flat), total), np.int32)])
-            self.flat[self.used : self.used + total] = np.fromiter((i for x in ids for i in x), np.int32, total)
-            self.starts[n : n + len(ids)] = self.used + np.cumsum(lengths) - lengths
-            self.counts[n : n + len(ids)] = lengths
-            self.used += total
-            self.index.update(zip(part, range(n, n + len(ids))))
+            self._store(part, np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths)
+
+    def _store(self, pieces: list[str | bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Add ``pieces`` to the table, with their ids in a row."""
+        n, total = len(self.index), len(ids)
+        if n + len(pieces) > len(self.starts):
+            more = max(len(self.starts), len(pieces))
+            self.starts, self.counts = (np.concatenate([a, np.zeros(more, np.int64)]) for a in (self.starts, self.counts))
+        if self.used + total > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros(max(len(self.flat), total), np.int32)])
+        self.flat[self.used : self.used + total] = ids
+        self.starts[n : n + len(pieces)] = self.used + np.cumsum(lengths) - lengths
+        self.counts[n : n + len(pieces)] = lengths
+        self.used += total
+        self.index.update(zip(pieces, range(n, n + len(pieces))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text."""

@@ -1,11 +1,10 @@
 """Token ids as compact files: an adaptive context-mixing range coder over independent blocks.
 
-Each id is coded in one step, by a mixture of three predictions: the counts of all ids in the block so
-far, over a fixed falling distribution for new ones; the id that last followed the previous id; and the
-one that last followed the previous two.  The hit rates of the latter two, kept per block and
-confidence, are their weights.  A range coder spends bits by the mixed frequencies.  Every block starts
-afresh and carries a checksum, so blocks can be decoded alone and, as here, side by side: numpy advances
-hundreds of blocks by one id at a time.
+Each id is coded in one step, by a mixture of three predictions: the counts of all ids so far; the id
+that last followed the previous id; and the one that last followed the previous two.  The hit rates of
+the latter two, kept per confidence, are their weights.  A range coder spends bits by the mixed
+frequencies.  Numpy advances thousands of blocks by one id at a time, and all of them share one model,
+so that each learns from the others.  Every block carries a checksum.
 
 A segment (one row of the stored table) holds whole documents: a header of document ids, lengths,
 block sizes and checksums, then the coded words of its blocks.
@@ -15,7 +14,6 @@ from __future__ import annotations
 
 import struct
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,111 +24,65 @@ from pyspark.sql import functions as F
 from feedlake.llm.chunk_encoder import encoder
 from feedlake.llm.common import documents, record_groups, stage, text_bytes, tokenizer_file
 
-MAGIC = b"IDS2"
-BLOCK, SLOTS, TOGETHER = 2048, 2048, 1024
+MAGIC = b"IDS3"
+BLOCK, TOGETHER = 1024, 4096
+PAIRS = 1 << 18  # places for the id that follows two others
 _TOP, _BOTTOM, _16 = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
-#: A predictor's weight, as a multiple of the counts' mass, for a hit rate in 256ths.
-_ODDS = np.array([(r + 0.5) / (256.5 - r) for r in range(256)])
-#: Units that an id gains each time it occurs in its block.
-GAIN = 800
-
-
-@lru_cache(maxsize=4)
-def _fixed(vocabulary: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Units before each id while none is seen, those before each digit under given leading digits, and masks of the digits above each digit."""
-    start = np.append(0, np.cumsum(1 + 12_000 // (np.arange(vocabulary) + 50))).astype(np.int32)
-    digits = max(1, -(-int(vocabulary - 1).bit_length() // 4))
-    every = np.minimum(np.arange(16**digits), vocabulary)
-    levels = [start[every[:: 16**k]].reshape(-1, 16) for k in reversed(range(digits))]
-    return start, levels, (np.arange(17) > np.arange(16)[:, None]).astype(np.uint16)
 
 
 class _Model:
-    """What each of ``n`` blocks expects next; all arrays have one row per block.
+    """What each of ``n`` blocks expects next, from what all of them held so far.
 
-    An id is a few hexadecimal digits.  ``below`` holds, for each digit under the same leading digits, how
-    many of the block's ids so far have a smaller one there, so that one look-up per digit counts all
-    smaller ids.  Its last column counts all.
+    The range is shared out among the id that last followed the previous one, the id that last followed the
+    previous two, and the counts of all ids.  How often the first two were right before, for each pair of
+    confidences, decides how much of the range they get.
     """
 
     def __init__(self, n: int, vocabulary: int):
-        self.start, self.levels, self.above = _fixed(vocabulary)
-        self.below = [np.zeros((n * len(level), 17), np.uint16) for level in self.levels]
-        self.mass = int(self.start[-1])
+        self.vocabulary, self.units = vocabulary, 16 << int(vocabulary - 1).bit_length()
+        self.counts, self.rights = np.zeros(vocabulary, np.int64), np.tile([1, 1, 8], (128, 1))
+        self.after_one, self.after_two = np.zeros(1 << 16, np.int32), np.zeros(PAIRS, np.int32)  # the id times 8, plus the confidence
         self.last, self.before = np.zeros(n, np.int32), np.zeros(n, np.int32)
-        self.follow = [np.zeros(n * SLOTS, np.int32) for _ in range(2)]  # the id times 8, plus the confidence
-        self.rate = np.full(n * 16, 6 << 8, np.int32)
-        self.rows = np.arange(n, dtype=np.int32)
-
-    def predict(self, n: int) -> None:
-        last, before, rows = self.last[:n], self.before[:n], self.rows[:n]
-        self.at = [rows * SLOTS + (last * 0x9E3B >> 4 & SLOTS - 1), rows * SLOTS + (last * 0x9E3B + before * 0x6A2F1 >> 5 & SLOTS - 1)]
-        self.held = [self.follow[k][self.at[k]] for k in (0, 1)]
-        self.ids = [h >> 3 for h in self.held]
-        self.slot = [rows * 16 + k * 8 + (self.held[k] & 7) for k in (0, 1)]
-        self.rated = [self.rate[s] for s in self.slot]
-        weight = (_ODDS * self.mass).astype(np.int32)
-        self.w = [weight[r >> 8] for r in self.rated]
-        self.sum = self.mass + self.w[0] + self.w[1]
-
-    def _places(self, ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Row and digit of the ids in each array of ``below``."""
-        rows, last = self.rows[: len(ids)], len(self.levels) - 1
-        return [(rows * len(level) + (ids >> 4 * (last - k + 1)), ids >> 4 * (last - k) & 15) for k, level in enumerate(self.levels)]
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First unit and size of the ids' intervals among ``sum`` units."""
-        self.places = self._places(ids)
-        seen = np.zeros(len(ids), np.int32)
-        for below, (row, digit) in zip(self.below, self.places):
-            smaller = below.ravel().take(row * 17 + digit)
-            seen += smaller
-        count = (self.below[-1].ravel().take(row * 17 + digit + 1) - smaller).astype(np.int32)
-        low, size = self.start.take(ids), self.start.take(ids + 1)
-        size -= low
-        size += GAIN * count
-        low += GAIN * seen
-        for p, w in zip(self.ids, self.w):
-            low += w * (p < ids)
-            size += w * (p == ids)
-        return low, size
+        self.weigh()
+
+    def weigh(self) -> None:
+        """Share out the range anew by the counts so far."""
+        size = 1 + self.counts * (self.units - self.vocabulary) // max(1, int(self.counts.sum()))
+        self.size, self.start = size.astype(np.int32), (np.cumsum(size) - size).astype(np.int32)
+        self.id_at = np.repeat(np.arange(self.vocabulary, dtype=np.min_scalar_type(self.vocabulary)), size)
+        one, two, none = self.rights.T
+        self.one = np.clip(len(self.id_at) * one // none, 1, 64 * self.units).astype(np.int32)
+        self.both = self.one + np.clip(len(self.id_at) * two // none, 1, 64 * self.units).astype(np.int32)
+
+    def predict(self, n: int) -> np.ndarray:
+        """Look up the predictions of the first ``n`` blocks; returns the units that each shares out."""
+        self.place = self.last[:n] & 0xFFFF, (self.last[:n] * 0x9E3B ^ self.before[:n] * 0x6A2F1) >> 5 & PAIRS - 1
+        self.held = self.after_one.take(self.place[0]), self.after_two.take(self.place[1])
+        self.first, self.second = (h >> 3 for h in self.held)
+        self.case = (self.held[0] & 7) << 3 | self.held[1] & 7 | (self.first == self.second) * np.int32(64)
+        self.w1, self.w2 = self.one.take(self.case), self.both.take(self.case)
+        return self.w2 + np.int32(len(self.id_at))
 
     def find(self, unit: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``unit``."""
-        (p, q), (v, w) = self.ids, self.w
-        rows = self.rows[: len(unit)]
-        hits = []
-        for own, weight in ((np.minimum(p, q), np.where(p <= q, v, w) + w * (p == q)), (np.maximum(p, q), np.where(p > q, v, w) * (p != q))):
-            # A prediction's weight stands first in its id's interval; without it, only counts are left.
-            low = self.start.take(own)
-            for below, (row, digit) in zip(self.below, self._places(own)):
-                low += GAIN * below.ravel().take(row * 17 + digit).astype(np.int32)
-            hits.append((unit >= low) & (unit < low + weight))
-            unit = unit - weight * (unit >= low + weight)
-        unit = unit[:, None]
-        ids = np.zeros(len(rows), np.int32)
-        for below, level in zip(self.below, self.levels):
-            row = rows * len(level) + ids
-            bounds = level.take(ids, 0) + GAIN * below.take(row, 0)[:, :-1].astype(np.int32)
-            digit = 15 - (bounds <= unit)[:, ::-1].argmax(1)
-            unit = unit - GAIN * below.ravel().take(row * 17 + digit)[:, None].astype(np.int32)
-            ids = ids * 16 + digit.astype(np.int32)
-        return np.where(hits[0], np.minimum(p, q), np.where(hits[1], np.maximum(p, q), ids))
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids last asked for in ``interval``."""
-        n = len(ids)
-        for k in range(2):
-            hit = self.ids[k] == ids
-            self.rate[self.slot[k]] = self.rated[k] + (((hit * 65_000) - self.rated[k]) >> 4)
-            sure = self.held[k] & 7
-            keep = hit | (sure > 1)
-            self.follow[k][self.at[k]] = np.where(keep, self.ids[k], ids) * 8 + np.where(hit, np.minimum(sure + 1, 7), np.where(keep, sure >> 1, 0))
-        for below, (row, digit) in zip(self.below, self.places):
-            below[row] = below.take(row, 0) + self.above.take(digit, 0)
-        self.mass += GAIN
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
+        ids = self.id_at.take(np.maximum(unit - self.w2, 0)).astype(np.int32)
+        return np.where(unit < self.w1, self.first, np.where(unit < self.w2, self.second, ids))
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First unit and size of the ids' intervals."""
+        self.hits = self.first == ids, self.second == ids
+        low = np.where(self.hits[0], 0, np.where(self.hits[1], self.w1, self.w2 + self.start.take(ids)))
+        return low, np.where(self.hits[0], self.w1, np.where(self.hits[1], self.w2 - self.w1, self.size.take(ids)))
+
+    def learn(self, ids: np.ndarray, judge: bool) -> None:
+        """Take in the ids last asked for in ``interval``; ``judge`` also counts which predictions were right."""
+        for table, place, held, hit in zip((self.after_one, self.after_two), self.place, self.held, self.hits):
+            table[place] = np.where(hit, np.minimum(held + 1, held | 7), np.where(held & 7 > 1, held - 2, ids << 3))
+        if judge:
+            outcome = np.where(self.hits[0], 0, np.where(self.hits[1], 1, 2))
+            self.rights += np.bincount(self.case * 3 + outcome, minlength=384).reshape(128, 3)
+        self.before[: len(ids)] = self.last[: len(ids)]
+        self.last[: len(ids)] = ids
 
 
 def _blocks(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,10 +105,31 @@ def _settle(low: np.ndarray, span: np.ndarray, shift) -> None:
         todo = todo[((a ^ (a + b)) < _TOP) | (b < _BOTTOM)]
 
 
-def _encode_blocks(ids: np.ndarray, sizes: np.ndarray, starts: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def _code_blocks(grid: np.ndarray, sizes: np.ndarray, vocabulary: int, low: np.ndarray, span: np.ndarray, shift, code: np.ndarray | None = None) -> None:
+    """Narrow the blocks' intervals by one row of ``grid`` after the other; with ``code``, find the rows' ids from it first."""
+    model = _Model(len(sizes), vocabulary)
+    weighed = 0
+    for i in range(sizes[0]):
+        if i - weighed > weighed // 4:
+            model.counts += np.bincount(grid[weighed:i].ravel(), minlength=vocabulary)
+            model.weigh()
+            weighed = i
+        n = np.count_nonzero(sizes > i) if i == sizes[0] - 1 else len(sizes)
+        total = model.predict(n)
+        unit = span[:n] // total.astype(np.uint64)
+        if code is not None:
+            grid[i, :n] = model.find(np.minimum((code[:n] - low[:n]) // unit, (total - 1).astype(np.uint64)).astype(np.int32))
+        ids = grid[i, :n]
+        first, size = model.interval(ids)
+        low[:n] += first.astype(np.uint64) * unit
+        span[:n] = size.astype(np.uint64) * unit
+        _settle(low[:n], span[:n], shift)
+        model.learn(ids, i % 4 == 0 or i < 16)
+
+
+def _encode_blocks(ids: np.ndarray, sizes: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """How many words each block takes, and the words of all in a row."""
     blocks = len(sizes)
-    model = _Model(blocks, vocabulary)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
     out, used = np.zeros((sizes[0] * 2 + 12, blocks), np.uint16), np.zeros(blocks, np.int64)
 
@@ -164,16 +137,9 @@ def _encode_blocks(ids: np.ndarray, sizes: np.ndarray, starts: np.ndarray, vocab
         out[used[which], which] = a >> np.uint64(48)
         used[which] += 1
 
-    for i in range(sizes[0]):
-        n = np.count_nonzero(sizes > i)
-        now = ids[starts[:n] + i]
-        model.predict(n)
-        first, size = model.interval(now)
-        unit = span[:n] // model.sum.astype(np.uint64)
-        low[:n] += first.astype(np.uint64) * unit
-        span[:n] = size.astype(np.uint64) * unit
-        _settle(low[:n], span[:n], shift)
-        model.learn(now)
+    grid = np.zeros((blocks, sizes[0]), np.int32)
+    grid[np.arange(sizes[0]) < sizes[:, None]] = ids
+    _code_blocks(np.ascontiguousarray(grid.T), sizes, vocabulary, low, span, shift)
     for _ in range(4):
         shift(np.arange(blocks), low)
         low <<= _16
@@ -184,16 +150,16 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     """Code ``ids`` (each below ``vocabulary``) as a header of block sizes and checksums, then the blocks."""
     ids = np.asarray(ids, np.int32)
     sizes, starts = _blocks(len(ids))
-    used, words = zip(*(_encode_blocks(ids, sizes[k : k + TOGETHER], starts[k : k + TOGETHER], vocabulary) for k in range(0, len(sizes), TOGETHER)))
+    groups = [slice(k, k + TOGETHER) for k in range(0, len(sizes), TOGETHER)]
+    used, words = zip(*(_encode_blocks(ids[starts[g][0] :][: sizes[g].sum()], sizes[g], vocabulary) for g in groups))
     raw = ids.astype("<u4")
-    sums = np.array([zlib.crc32(raw[s : s + n].tobytes()) for s, n in zip(starts, sizes)], "<u4")
+    sums = np.array([zlib.crc32(raw[s : s + n]) for s, n in zip(starts, sizes)], "<u4")
     return struct.pack("<QI", len(ids), vocabulary) + np.concatenate(used).astype("<u4").tobytes() + sums.tobytes() + np.concatenate(words).astype("<u2").tobytes()
 
 
-def _decode_blocks(out: np.ndarray, sizes: np.ndarray, starts: np.ndarray, words: np.ndarray, at: np.ndarray, vocabulary: int) -> None:
-    """Fill ``out`` with the ids of the blocks whose words begin at ``at``."""
+def _decode_blocks(sizes: np.ndarray, words: np.ndarray, at: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The ids of the blocks whose words begin at ``at``."""
     blocks = len(sizes)
-    model = _Model(blocks, vocabulary)
     low, span, code = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0)), np.zeros(blocks, np.uint64)
 
     def shift(which, _):
@@ -202,17 +168,9 @@ def _decode_blocks(out: np.ndarray, sizes: np.ndarray, starts: np.ndarray, words
 
     for _ in range(4):
         shift(np.arange(blocks), None)
-    for i in range(sizes[0]):
-        n = np.count_nonzero(sizes > i)
-        model.predict(n)
-        unit = span[:n] // model.sum.astype(np.uint64)
-        now = model.find(np.minimum((code[:n] - low[:n]) // unit, model.sum - 1).astype(np.int32))
-        first, size = model.interval(now)
-        low[:n] += first.astype(np.uint64) * unit
-        span[:n] = size.astype(np.uint64) * unit
-        _settle(low[:n], span[:n], shift)
-        model.learn(now)
-        out[starts[:n] + i] = now
+    grid = np.zeros((sizes[0], blocks), np.int32)
+    _code_blocks(grid, sizes, vocabulary, low, span, shift, code)
+    return grid.T[np.arange(sizes[0]) < sizes[:, None]]
 
 
 def decode_ids(data: bytes) -> np.ndarray:
@@ -224,12 +182,10 @@ def decode_ids(data: bytes) -> np.ndarray:
     sums = np.frombuffer(data, "<u4", blocks, 12 + 4 * blocks)
     words = np.append(np.frombuffer(data, "<u2", -1, 12 + 8 * blocks), np.zeros(8, np.uint16)).astype(np.uint64)
     at = np.cumsum(used) - used
-    out = np.zeros(count, "<u4")
-    for k in range(0, blocks, TOGETHER):
-        own = slice(k, k + TOGETHER)
-        _decode_blocks(out, sizes[own], starts[own], words, at[own], vocabulary)
+    groups = [slice(k, k + TOGETHER) for k in range(0, blocks, TOGETHER)]
+    out = np.concatenate([_decode_blocks(sizes[g], words, at[g], vocabulary) for g in groups]).astype("<u4")
     for b, (s, n) in enumerate(zip(starts, sizes)):
-        if zlib.crc32(out[s : s + n].tobytes()) != sums[b]:
+        if zlib.crc32(out[s : s + n]) != sums[b]:
             raise ValueError(f"block {b} does not match its checksum")
     return out
 

@@ -218,6 +218,17 @@ def test_frequent_ids_take_few_bits():
     assert 8 * len(token_codec.encode_ids(ids, 50_257)) / len(ids) < np.log2(30) + 1
 
 
+def test_blocks_learn_from_each_other():
+    ids = np.resize(np.random.default_rng(2).integers(0, 50_000, 701), 40_000)
+    assert 8 * len(token_codec.encode_ids(ids, 50_257)) / len(ids) < 2
+
+
+def test_many_new_words_at_once_have_the_librarys_ids():
+    own = ChunkEncoder(tokenizer_file("byte_bpe_50k.json"))
+    text = " ".join(w + mark for w, mark in zip((prose(6, 1500) + " " + prose(7, 1500).replace("e", "é").replace("s", "š")).split(), ["", ",", ".", "..,", ""] * 600))
+    assert own.joinable and own.encode([text])[0].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("comment", ["<div class=kommentar><b>Name</b><p>{}</p></div>", "<div class=kommentar><p>{}</p></div>", "<li><p>Name<div>{}</div></li>"])
 @pytest.mark.parametrize("body", ["<div class=inhalt>{}</div>", "<article>{}", "{}"])
 def test_wrappers_tell_page_furniture_and_comments_without_known_names(comment, body):
